@@ -13,8 +13,8 @@ from pyspark.sql.types import IntegralType, StringType
 
 from skewkit.operators.aggregate import key_counts, sampled_top_keys
 
-# Relative standard deviation of approximate distinct counts (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of the approximate distinct-count sketch: 2^14 HLL buckets, about 0.8% error.
+SKETCH_LG_K = 14
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -24,11 +24,22 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def column_profile(df: DataFrame, table_name: str, exact: bool = True, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(c, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-NULL values, from a mergeable HLL sketch.
+
+    The sketch is one binary buffer per column, so profiling many columns at once stays
+    cheap; the sketch skips empty strings, which are counted back exactly.
+    """
+    empty = F.max((c.cast("string") == F.lit("")).cast("int"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)) + F.coalesce(empty, F.lit(0))
+
+
+def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per column: type, min, max, NULLs, distinct values, mean and largest text length.
 
     Numbers compare as numbers, text by code points.  ``exact=False`` estimates distinct
-    counts with a mergeable sketch instead of a distinct aggregation per column.
+    counts with a mergeable sketch instead of a distinct aggregation per column, which
+    spares the shuffle of every distinct value.
     """
     aggs, rows = [], []
     for i, f in enumerate(df.schema.fields):
@@ -37,7 +48,7 @@ def column_profile(df: DataFrame, table_name: str, exact: bool = True, rsd: floa
         kind = "bigint" if isinstance(f.dataType, IntegralType) else (
             "string" if isinstance(f.dataType, StringType) else f.dataType.simpleString()
         )
-        distinct = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
+        distinct = F.count_distinct(c) if exact else approx_distinct(c, lg_k)
         aggs += [
             F.min(c).cast("string").alias(f"min{i}"),
             F.max(c).cast("string").alias(f"max{i}"),
@@ -153,6 +164,13 @@ def catalog_statistics(spark: SparkSession, table: str) -> DataFrame:
 
 
 def register_external(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
-    """Name files already stored at ``path`` as a catalog table, without copying them."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(table)}")
+    """Name files already stored at ``path`` as a catalog table, without copying them.
+
+    An earlier external table of that name is re-pointed; a managed table of that name
+    is left alone and reported, since dropping it would delete its data.
+    """
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        spark.sql(f"DROP TABLE {_quoted(table)}")
     spark.sql(f"CREATE TABLE {_quoted(table)} USING {fmt} LOCATION '{path}'")
