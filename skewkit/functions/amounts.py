@@ -19,6 +19,8 @@ from skewkit.functions.text import trim_ws
 
 # The accepted shape of an amount after trimming.
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# The same shape with the surrounding white space allowed, checked in one regex pass.
+PADDED_AMOUNT_PATTERN = r"(?U)^\s*-?[0-9]+(\.[0-9]{1,2})?\s*$"
 AMOUNT_TYPE = DecimalType(18, 2)
 
 
@@ -27,9 +29,15 @@ def _col(c: Column | str) -> Column:
 
 
 def amount(col: Column | str) -> Column:
-    """Parse amount text to ``DECIMAL(18,2)``; NULL for NULL or malformed text."""
-    t = trim_ws(_col(col))
-    return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(AMOUNT_TYPE))
+    """Parse amount text to ``DECIMAL(18,2)``; NULL for NULL or malformed text.
+
+    One regex match validates the padded text; the cast itself skips ASCII padding, and
+    only text padded with other white space (tabs aside: no-break, ideographic) is
+    trimmed by a second regex before casting.
+    """
+    c = _col(col)
+    value = F.coalesce(c.try_cast(AMOUNT_TYPE), trim_ws(c).try_cast(AMOUNT_TYPE))
+    return F.when(c.rlike(PADDED_AMOUNT_PATTERN), value)
 
 
 def amount_status(col: Column | str) -> Column:

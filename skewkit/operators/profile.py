@@ -34,39 +34,70 @@ def approx_distinct(c, lg_k: int = SKETCH_LG_K):
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)) + F.coalesce(empty, F.lit(0))
 
 
+def _kind(data_type) -> str:
+    if isinstance(data_type, IntegralType):
+        return "bigint"
+    if isinstance(data_type, StringType):
+        return "string"
+    return data_type.simpleString()
+
+
+def exact_distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-NULL values per column: column_name, distinct_count.
+
+    The table is unpivoted to (column, value-as-text) pairs and made distinct in one
+    shuffle; partial aggregation removes repeats inside each task first.  This is one
+    narrow pass instead of a distinct aggregate per column, which would copy every
+    input row once per column together with all the other aggregates' inputs.
+    """
+    values = [F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields]
+    pairs = df.unpivot([], values, "column_name", "value").where(F.col("value").isNotNull())
+    return pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+
+
 def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per column: type, min, max, NULLs, distinct values, mean and largest text length.
 
-    Numbers compare as numbers, text by code points.  ``exact=False`` estimates distinct
-    counts with a mergeable sketch instead of a distinct aggregation per column, which
-    spares the shuffle of every distinct value.
+    Numbers compare as numbers, text by code points.  Everything but exact distinct
+    counts comes from one aggregation over the table.  ``exact=False`` estimates the
+    distinct counts with mergeable sketches in that same pass; exact counts take one
+    more pass (``exact_distinct_counts``).
     """
     aggs, rows = [], []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
         text = c.cast("string")
-        kind = "bigint" if isinstance(f.dataType, IntegralType) else (
-            "string" if isinstance(f.dataType, StringType) else f.dataType.simpleString()
-        )
-        distinct = F.count_distinct(c) if exact else approx_distinct(c, lg_k)
         aggs += [
             F.min(c).cast("string").alias(f"min{i}"),
             F.max(c).cast("string").alias(f"max{i}"),
             F.count_if(c.isNull()).alias(f"nul{i}"),
-            distinct.alias(f"dst{i}"),
             F.avg(F.length(text)).alias(f"avg{i}"),
             F.max(F.length(text)).cast("bigint").alias(f"len{i}"),
         ]
+        distinct = F.lit(None).cast("bigint")
+        if not exact:
+            aggs.append(approx_distinct(c, lg_k).alias(f"dst{i}"))
+            distinct = F.col(f"dst{i}").cast("bigint")
         rows.append(
             F.struct(
                 F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                F.lit(kind).alias("data_type"), F.col(f"min{i}").alias("min_value"),
+                F.lit(_kind(f.dataType)).alias("data_type"), F.col(f"min{i}").alias("min_value"),
                 F.col(f"max{i}").alias("max_value"), F.col(f"nul{i}").alias("null_count"),
-                F.col(f"dst{i}").cast("bigint").alias("distinct_count"),
+                distinct.alias("distinct_count"),
                 F.col(f"avg{i}").alias("avg_len"), F.col(f"len{i}").alias("max_len"),
             )
         )
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    profile = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    if not exact:
+        return profile
+    counts = exact_distinct_counts(df)
+    columns = profile.columns
+    return (
+        profile.drop("distinct_count")
+        .join(counts, ["column_name"], "left")
+        .withColumn("distinct_count", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint"))
+        .select(*columns)
+    )
 
 
 def column_stats(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewkit.functions.amounts import AMOUNT_PATTERN, AMOUNT_TYPE
+from skewkit.functions.amounts import AMOUNT_TYPE, amount
 from skewkit.functions.text import trim_ws
 from skewkit.session import conf_scope, replace_table, shared_dir, table_exists, unique_name
 from skewkit.sources.shop import PAY_LOG, Shop
@@ -65,8 +65,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     dt = _text_field(d, "dt")
 
     money_kind = _kind(d, "paymoney")
-    money_text = trim_ws(F.variant_get(d, "$[0].paymoney", "string"))
-    from_text = F.when(money_text.rlike(AMOUNT_PATTERN), money_text.try_cast(AMOUNT_TYPE))
+    from_text = amount(F.variant_get(d, "$[0].paymoney", "string"))
     as_number = F.try_variant_get(d, "$[0].paymoney", "decimal(38,10)")
     from_number = F.when(as_number == F.round(as_number, 2), as_number.try_cast(AMOUNT_TYPE))
     paymoney = (
