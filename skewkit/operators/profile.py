@@ -205,3 +205,23 @@ def register_external(spark: SparkSession, table: str, path: str, fmt: str = "pa
             raise ValueError(f"{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {_quoted(table)}")
     spark.sql(f"CREATE TABLE {_quoted(table)} USING {fmt} LOCATION '{path}'")
+
+
+def join_fanout(left: DataFrame, right: DataFrame, key: str, k: int = 20) -> DataFrame:
+    """The ``k`` keys whose equi-join of ``left`` and ``right`` emits the most rows.
+
+    Per key: rows on each side and their product, the rows the join emits for that key
+    and so the work of the task that receives it.  Both sides are counted per key first
+    (partial aggregation), so only one small row per key is joined.  Ranked by emitted
+    rows, ties by key; NULL keys never match and are left out.
+    """
+    counts_left = key_counts(left.where(F.col(key).isNotNull()), key, "left_rows")
+    counts_right = key_counts(right.where(F.col(key).isNotNull()), key, "right_rows")
+    pairs = counts_left.join(counts_right, [key]).withColumn(
+        "output_rows", F.col("left_rows") * F.col("right_rows")
+    )
+    top = pairs.orderBy(F.desc("output_rows"), F.asc(key)).limit(k)
+    from pyspark.sql import Window
+
+    w = Window.orderBy(F.desc("output_rows"), F.asc(key))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), key, "left_rows", "right_rows", "output_rows")

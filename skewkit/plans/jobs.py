@@ -339,6 +339,16 @@ def sampled_hot_keys(spark: SparkSession, source: str, fraction: float = 0.1, se
     return profile.sampled_hot_keys(_key_pairs(spark, source), fraction, 10, seed)
 
 
+def join_key_fanout(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
+    """Courses whose cart-to-catalogue join emits the most rows: the keys to salt first."""
+    shop = _shop(spark, source)
+    fanout = profile.join_fanout(shop.cart.select("courseid"), shop.course.select("courseid"), "courseid", k)
+    return fanout.select(
+        "rank", "courseid", F.col("left_rows").alias("cart_rows"),
+        F.col("right_rows").alias("course_rows"), "output_rows",
+    )
+
+
 def catalog_tables(spark: SparkSession, source: str, database: str = RAW_DATABASE) -> dict[str, str]:
     """Catalog names of the shop tables of ``source``.
 
@@ -524,3 +534,10 @@ FROM {t}"""
     )
     for f in schema.fields
 )
+JOIN_KEY_FANOUT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY c.n * s.n DESC, c.courseid) AS INTEGER) AS rank, c.courseid,
+       c.n AS cart_rows, s.n AS course_rows, c.n * s.n AS output_rows
+FROM (SELECT courseid, count(*) AS n FROM course_shopping_cart WHERE courseid IS NOT NULL GROUP BY courseid) c
+JOIN (SELECT courseid, count(*) AS n FROM sale_courses GROUP BY courseid) s ON s.courseid = c.courseid
+ORDER BY output_rows DESC, c.courseid LIMIT 20
+"""
