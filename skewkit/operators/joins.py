@@ -132,5 +132,7 @@ def salted_join(
     if not hot or salts <= 1:
         return fact.join(dim, on, how)
     salted_fact = salt_rows(fact, key, hot, salts)
-    replicated = replicate_rows(dim, key, hot, salts)
+    # A shuffle join on the salted keys: that is the point of salting.  A dimension small
+    # enough to broadcast needs no salts; use the broadcast strategy for it instead.
+    replicated = replicate_rows(dim, key, hot, salts).hint("merge")
     return salted_fact.join(replicated, [*on, SALT_COLUMN], how).drop(SALT_COLUMN)

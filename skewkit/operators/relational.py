@@ -56,12 +56,29 @@ def partition_predicate(spec: Mapping[str, str]) -> Column:
 
 
 def filter_partition(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
-    return df.where(partition_predicate(spec))
+    """Rows of exactly the partition ``spec``.
+
+    Plain equalities, so the scan receives them as pushed filters (and a partitioned
+    table prunes directories); a NULL value fails the equality and is dropped.
+    """
+    cond = None
+    for name, value in spec.items():
+        term = F.col(name) == F.lit(value)
+        cond = term if cond is None else cond & term
+    return df.where(cond) if cond is not None else df
 
 
 def filter_exclude_partition(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
-    """Every row outside ``spec``, NULL partition values included: the exact complement."""
-    return df.where(~partition_predicate(spec))
+    """Every row outside ``spec``, NULL partition values included: the exact complement.
+
+    Written as a disjunction of inequalities and NULL tests, which the scan accepts as a
+    pushed filter, rather than as a negated NULL-safe test, which it cannot push.
+    """
+    cond = None
+    for name, value in spec.items():
+        term = (F.col(name) != F.lit(value)) | F.col(name).isNull()
+        cond = term if cond is None else cond | term
+    return df.where(cond) if cond is not None else df.limit(0)
 
 
 def split_hot_keys(df: DataFrame, key: str, hot: Sequence, flag: str = "is_hot") -> DataFrame:
@@ -70,8 +87,12 @@ def split_hot_keys(df: DataFrame, key: str, hot: Sequence, flag: str = "is_hot")
 
 
 def hot_and_cold(df: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    flag = is_hot(key, hot)
-    return df.where(flag), df.where(~flag)
+    """(rows with a hot key, all other rows, NULL keys included); both predicates push
+    down to the scan."""
+    if not hot:
+        return df.limit(0), df
+    k = F.col(key)
+    return df.where(k.isin(list(hot))), df.where(~k.isin(list(hot)) | k.isNull())
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
