@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skewkit.functions.amounts import AMOUNT_TYPE, amount
 from skewkit.functions.text import trim_ws
-from skewkit.session import conf_scope, replace_table, shared_dir, table_exists, unique_name
+from skewkit.session import conf_scope, replace_table, table_exists, unique_name
 from skewkit.sources.shop import PAY_LOG, Shop
 
 PAYMENT_FIELDS = ("orderid", "discount", "paymoney", "createtime", "dt", "dn")
@@ -180,21 +180,24 @@ def upsert_payments(spark: SparkSession, target: str, records: DataFrame) -> Dat
     a table in the shared folder first, because a table cannot be overwritten while the
     same job reads it.  Applying a delivery twice leaves the same table.
     """
+    kept_records = not records.is_cached
+    if kept_records:
+        records = records.persist()
     current = spark.table(target)
     new_rows = payment_rows(records)
     orders = records.select("orderid").distinct()
     losing = current.join(orders, ["orderid"], "left_semi").select("dt", "dn")
-    touched = losing.unionByName(new_rows.select("dt", "dn")).distinct()
+    # The partitions to rewrite: bounded by the table's partitions, reused twice below.
+    touched = losing.unionByName(new_rows.select("dt", "dn")).distinct().persist()
     kept = current.join(touched, _same_partition(current, touched), "left_semi").join(
         orders, ["orderid"], "left_anti"
     )
     content = kept.unionByName(new_rows).select(*current.columns)
 
+    # A managed table in the warehouse: dropping it afterwards removes exactly its files.
     stage = unique_name(f"{target.replace('.', '_')}_stage")
-    content.write.mode("overwrite").format("parquet").option(
-        "path", shared_dir(spark, "stage", stage)
-    ).saveAsTable(stage)
     try:
+        content.write.mode("overwrite").format("parquet").saveAsTable(stage)
         staged = spark.table(stage)
         with conf_scope(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             staged.write.insertInto(target, overwrite=True)
@@ -207,6 +210,9 @@ def upsert_payments(spark: SparkSession, target: str, records: DataFrame) -> Dat
             spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({spec})")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
+        touched.unpersist()
+        if kept_records:
+            records.unpersist()
     spark.catalog.refreshTable(target)
     return spark.table(target)
 
@@ -224,10 +230,17 @@ def _sql_literal(value: str | None) -> str:
 def parse_pay_log_job(
     spark: SparkSession, source: str, target: str = "pay_delivery", quarantine_table: str = "pay_log_quarantine"
 ) -> DataFrame:
-    """Validate a delivery, quarantine its rejects and store its distinct payments."""
-    records, rejects = parse_pay_log(Shop(spark, source).table(PAY_LOG))
-    quarantine(rejects, quarantine_table)
-    return replace_table(records, target)
+    """Validate a delivery, quarantine its rejects and store its distinct payments.
+
+    The validated lines feed both outputs, so they are kept for the job's duration and
+    each line is parsed once.
+    """
+    checked = validate_lines(Shop(spark, source).table(PAY_LOG)).persist()
+    try:
+        quarantine(rejected_lines(checked), quarantine_table)
+        return replace_table(accepted_records(checked), target)
+    finally:
+        checked.unpersist()
 
 
 def pay_log_rejects_job(spark: SparkSession, source: str, target: str = "pay_log_quarantine") -> DataFrame:
@@ -251,9 +264,12 @@ def upsert_pay_delivery_job(
     shop = Shop(spark, source)
     if reload or not table_exists(spark, target):
         replace_table(shop.pay, target, partition_by=("dt", "dn"))
-    records, rejects = parse_pay_log(shop.table(PAY_LOG))
-    quarantine(rejects, quarantine_table)
-    return upsert_payments(spark, target, records)
+    checked = validate_lines(shop.table(PAY_LOG)).persist()
+    try:
+        quarantine(rejected_lines(checked), quarantine_table)
+        return upsert_payments(spark, target, accepted_records(checked))
+    finally:
+        checked.unpersist()
 
 
 # ---------------------------------------------------------------------------------------
