@@ -116,23 +116,32 @@ def export_partitions(df: DataFrame, columns: Sequence[str], target_dir: str) ->
     """Hand each partition's rows of ``columns`` to a writer that stores them as one
     Parquet file named after the partition; returns the number of rows written.
 
-    A retried or speculative task rewrites the same file name with the same rows, so
-    no partition is ever counted twice.  Rows travel as Arrow batches, not one by one.
+    Rows travel as Arrow batches and are written batch by batch, so a task holds one
+    batch at a time.  Each file is written under a temporary name and renamed, so a
+    retried or speculative task replaces the file rather than adding a second one.
     """
-    import pyarrow as pa
-
     selected = df.select(*columns)
     schema = selected.schema
 
     def write_partition(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        table = pa.Table.from_batches(list(batches), schema=_arrow_schema(schema))
-        _write_once(table, target_dir, f"part-{part:05d}.parquet", pq)
-        yield pa.RecordBatch.from_pydict({"n": [table.num_rows]})
+        fs, root = pafs.FileSystem.from_uri(target_dir)
+        fs.create_dir(root, recursive=True)
+        name = f"part-{part:05d}.parquet"
+        tmp = f"{root}/.{name}.{ctx.taskAttemptId() if ctx else os.getpid()}.tmp"
+        rows = 0
+        with pq.ParquetWriter(tmp, _arrow_schema(schema), filesystem=fs) as writer:
+            for batch in batches:
+                writer.write_batch(batch)
+                rows += batch.num_rows
+        fs.move(tmp, f"{root}/{name}")
+        yield pa.RecordBatch.from_pydict({"n": [rows]})
 
     written = selected.mapInArrow(write_partition, "n long")
     return int(written.agg(F.sum("n")).first()[0] or 0)
@@ -145,18 +154,6 @@ def _arrow_schema(schema):
     return to_arrow_schema(schema) if schema.fields else pa.schema([])
 
 
-def _write_once(table, target_dir: str, name: str, pq) -> None:
-    """Write to a temporary name, then rename over the final one: readers never see a
-    half-written file, and a second attempt replaces the first."""
-    import pyarrow.fs as pafs
-
-    fs, root = pafs.FileSystem.from_uri(target_dir)
-    fs.create_dir(root, recursive=True)
-    tmp = f"{root}/.{name}.{os.getpid()}.tmp"
-    pq.write_table(table, tmp, filesystem=fs)
-    fs.move(tmp, f"{root}/{name}")
-
-
 def foreach_partition(df: DataFrame, callback: Callable) -> None:
     """Pass each partition's rows to ``callback``; it must be safe to run twice."""
     df.foreachPartition(callback)
