@@ -69,3 +69,10 @@ class Shop:
     @property
     def pay_log(self) -> DataFrame:
         return self.table(PAY_LOG)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """JSON Lines files as a DataFrame: with a declared schema (no inference pass), or
+    with the schema inferred from the files -- one column per field name, sorted."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.json(path)
