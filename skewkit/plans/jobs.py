@@ -16,7 +16,7 @@ from skewkit.functions.hashing import md5_prefix_hash
 from skewkit.functions.salting import salt_key, unsalt_key
 from skewkit.operators import aggregate, joins, layout, profile, relational
 from skewkit.plans import quality, revenue
-from skewkit.session import shared_dir, unique_name
+from skewkit.session import run_concurrently, shared_dir, unique_name
 from skewkit.sources.schemas import CART_SCHEMA, COURSE_SCHEMA, PAY_SCHEMA
 from skewkit.sources.shop import CART, COURSE, PAY, Shop, is_path, read_catalog_table, table_path
 
@@ -369,10 +369,11 @@ def catalog_tables(spark: SparkSession, source: str, database: str = RAW_DATABAS
 def table_stats(spark: SparkSession, source: str, database: str = RAW_DATABASE) -> DataFrame:
     """Publish each shop table's row count and stored size to the catalog; read them back."""
     names = catalog_tables(spark, source, database)
-    parts = []
-    for short, name in names.items():
-        profile.analyze_table(spark, name)
-        parts.append(profile.catalog_statistics(spark, name).withColumn("table_name", F.lit(short)))
+    run_concurrently([lambda n=n: profile.analyze_table(spark, n) for n in names.values()])
+    parts = [
+        profile.catalog_statistics(spark, name).withColumn("table_name", F.lit(short))
+        for short, name in names.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -382,8 +383,7 @@ def table_stats(spark: SparkSession, source: str, database: str = RAW_DATABASE)
 def column_stats(spark: SparkSession, source: str, database: str = RAW_DATABASE) -> DataFrame:
     """Exact column profile of every shop table; column statistics are also published."""
     names = catalog_tables(spark, source, database)
-    for name in names.values():
-        profile.analyze_table(spark, name, columns=[])
+    run_concurrently([lambda n=n: profile.analyze_table(spark, n, columns=[]) for n in names.values()])
     return profile.column_stats({s: spark.table(n) for s, n in names.items()}, exact=True)
 
 

@@ -65,3 +65,20 @@ def replace_table(
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
+
+
+def run_concurrently(actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions (writes, ANALYZE statements) as concurrent jobs.
+
+    Spark schedules jobs submitted from several driver threads side by side, so tables
+    that do not depend on each other are written or analysed together instead of one
+    after another.  Results come back in the order given; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
