@@ -7,7 +7,7 @@ NULL so they keep forming their own group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,25 @@ def is_hot(key: Column | str, hot: Sequence) -> Column:
     return F.coalesce(k.isin(list(hot)), F.lit(False))
 
 
+Hot = Sequence | Mapping
+"""Hot keys: a list (every hot key gets the same number of salts) or a mapping from each
+hot key to its own number of salts, e.g. from ``operators.aggregate.hot_key_salts``."""
+
+
+def salt_count(key: str, hot: Hot, salts: int) -> Column:
+    """Salts for each row's key: its own count for a mapping, ``salts`` for a list, 1 else."""
+    if isinstance(hot, Mapping):
+        if not hot:
+            return F.lit(1)
+        counts = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(int(n)))])
+        return F.coalesce(counts[F.col(key)], F.lit(1))
+    return F.when(is_hot(key, hot), F.lit(salts)).otherwise(F.lit(1))
+
+
+def hot_key_list(hot: Hot) -> list:
+    return list(hot.keys()) if isinstance(hot, Mapping) else list(hot)
+
+
 # SQL bodies of the registered salt functions; ``h`` is any row hash, ``n`` the number of salts.
 SALT_KEY_FUNCTION = (
     "CREATE OR REPLACE TEMPORARY FUNCTION {name}(k STRING, h BIGINT, n INT) RETURNS STRING "

@@ -8,6 +8,7 @@ first shuffle's spread.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,6 +49,24 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     return [r[key] for r in rows]
 
 
+def hot_key_salts(df: DataFrame, key: str, rows_per_task: int | None = None) -> dict:
+    """Each non-NULL key with more rows than one task should take, mapped to the number of
+    salts that spreads it: ``ceil(rows / rows_per_task)``.
+
+    ``rows_per_task`` defaults to the table's rows over the shuffle partitions, the load
+    of an average task.  Only keys above that load qualify, so at most as many keys as
+    there are shuffle partitions reach the driver.
+    """
+    total = df.count()
+    if total == 0:
+        return {}
+    if rows_per_task is None:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_task = max(1, math.ceil(total / parts))
+    heavy = key_counts(df.select(key).where(F.col(key).isNotNull()), key).where(F.col("n") > rows_per_task)
+    return {r[key]: math.ceil(r["n"] / rows_per_task) for r in heavy.collect()}
+
+
 def salted_sum(
     df: DataFrame,
     keys: Sequence[str],

@@ -14,14 +14,15 @@ the whole job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from skewkit.functions.salting import is_hot, row_salt
+from skewkit.functions.hashing import fast_hash
+from skewkit.functions.salting import Hot, hot_key_list, is_hot, salt_count
 
 # Largest dimension shipped whole to every task, measured as rows in memory.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -92,23 +93,24 @@ def join(
 def salt_rows(
     df: DataFrame,
     key: str,
-    hot: Sequence,
+    hot: Hot,
     salts: int,
     salt: Column | None = None,
     name: str = SALT_COLUMN,
 ) -> DataFrame:
-    """Add a salt: ``salt`` (default: a hash of the whole row) for hot keys, 0 otherwise."""
+    """Add a salt to each row: for hot keys a value in ``0 .. n-1`` from ``salt`` (default:
+    a hash of the whole row, so a retried task assigns the same salts), 0 otherwise."""
     if salt is None:
-        salt = row_salt(salts, df.columns)
-    return df.withColumn(name, F.when(is_hot(key, hot), salt).otherwise(F.lit(0)).cast("int"))
+        salt = F.pmod(fast_hash(*df.columns), salt_count(key, hot, salts))
+    hot_row = is_hot(key, hot_key_list(hot))
+    return df.withColumn(name, F.when(hot_row, salt).otherwise(F.lit(0)).cast("int"))
 
 
-def replicate_rows(df: DataFrame, key: str, hot: Sequence, salts: int, name: str = SALT_COLUMN) -> DataFrame:
-    """One copy of each hot-key row per salt ``0 .. salts-1``; other rows once, salt 0."""
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    return df.withColumn(
-        name, F.explode(F.when(is_hot(key, hot), every).otherwise(F.array(F.lit(0))))
-    )
+def replicate_rows(df: DataFrame, key: str, hot: Hot, salts: int, name: str = SALT_COLUMN) -> DataFrame:
+    """One copy of each hot-key row per salt ``0 .. n-1``; other rows once, salt 0."""
+    every = F.sequence(F.lit(0), salt_count(key, hot, salts) - F.lit(1))
+    hot_row = is_hot(key, hot_key_list(hot))
+    return df.withColumn(name, F.explode(F.when(hot_row, every).otherwise(F.array(F.lit(0)))))
 
 
 def salted_join(
@@ -116,20 +118,22 @@ def salted_join(
     dim: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    hot: Sequence = (),
+    hot: Hot = (),
     salts: int = 36,
     key: str | None = None,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim`` with the hot keys of ``key`` spread over ``salts`` tasks.
+    """Join ``fact`` to ``dim`` with the hot keys of ``key`` spread over several tasks.
 
-    Equal to ``fact.join(dim, on, how)`` for ``inner`` and ``left``.  A join that keeps
-    unmatched dimension rows is refused: each unused salt would add a false unmatched row.
+    ``hot`` lists the hot keys (each spread over ``salts`` tasks) or maps each to its own
+    number of salts.  Equal to ``fact.join(dim, on, how)`` for ``inner`` and ``left``.  A
+    join that keeps unmatched dimension rows is refused: each unused salt would add a
+    false unmatched row.
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError("a salted join can only keep the fact side: use 'inner' or 'left'")
     on = list(on)
     key = key or on[0]
-    if not hot or salts <= 1:
+    if not hot_key_list(hot) or (not isinstance(hot, Mapping) and salts <= 1):
         return fact.join(dim, on, how)
     salted_fact = salt_rows(fact, key, hot, salts)
     # A shuffle join on the salted keys: that is the point of salting.  A dimension small

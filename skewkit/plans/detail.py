@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewkit.operators.aggregate import hot_keys
+from skewkit.operators.aggregate import hot_key_salts
+from skewkit.functions.salting import Hot
 from skewkit.operators.joins import DEFAULT_BROADCAST_BYTES, join, salted_join
 from skewkit.session import conf_scope, replace_table, table_exists
 from skewkit.sources.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA
@@ -31,8 +32,6 @@ PARTITION_KEYS = ["dt", "dn"]
 # Course ids the shop knows to be hot, and how many ways to spread each of them.
 KNOWN_HOT_COURSES = (101, 103)
 JOIN_SALTS = 36
-# Share of all cart lines above which a course counts as hot when found from the data.
-HOT_SHARE = 0.01
 
 
 def cart_lines(cart: DataFrame, with_partition: bool = True) -> DataFrame:
@@ -60,7 +59,7 @@ def detail_by_cart(
     cart: DataFrame,
     pay: DataFrame,
     strategy: str = "auto",
-    hot: Sequence = KNOWN_HOT_COURSES,
+    hot: Hot = KNOWN_HOT_COURSES,
     salts: int = JOIN_SALTS,
     limit_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -86,7 +85,7 @@ def detail_by_course(
     cart: DataFrame,
     pay: DataFrame,
     strategy: str = "auto",
-    hot: Sequence | None = None,
+    hot: Hot | None = None,
     salts: int = JOIN_SALTS,
 ) -> DataFrame:
     """Course-preserving detail; carts by course and payments by order, any partition.
@@ -99,7 +98,7 @@ def detail_by_course(
     lines = cart_lines(cart, with_partition=False)
     if strategy == "skew_split":
         if hot is None:
-            hot = hot_keys(cart, "courseid", HOT_SHARE)
+            hot = hot_key_salts(cart, "courseid")
         matched = salted_join(lines, course, ["courseid"], "inner", hot=hot, salts=salts)
         carted = cart.select("courseid").where(F.col("courseid").isNotNull()).distinct()
         lonely = course.join(carted, ["courseid"], "left_anti")
@@ -153,11 +152,12 @@ def detail_by_cart_salted_job(spark: SparkSession, source: str, target: str = "s
 
 
 def detail_by_cart_auto_salted_job(
-    spark: SparkSession, source: str, target: str = "sale_course_detail", min_share: float = HOT_SHARE
+    spark: SparkSession, source: str, target: str = "sale_course_detail", rows_per_task: int | None = None
 ) -> DataFrame:
-    """Salt the courses that the cart's own counts show to be hot, then build the detail."""
+    """Salt the courses that the cart's own counts show to be hot, each over as many tasks
+    as its lines need (``aggregate.hot_key_salts``), then build the detail."""
     shop = Shop(spark, source)
-    hot = hot_keys(shop.cart, "courseid", min_share)
+    hot = hot_key_salts(shop.cart, "courseid", rows_per_task)
     detail = detail_by_cart(shop.course, shop.cart, shop.pay, strategy="salted", hot=hot)
     return replace_table(detail, target)
 

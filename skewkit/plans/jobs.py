@@ -213,7 +213,7 @@ def sales_by_course_salted(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sales_by_course_auto_salted(spark: SparkSession, source: str) -> DataFrame:
-    return revenue.sales_by_course_auto_salted(_shop(spark, source).cart, KEY_SALTS)
+    return revenue.sales_by_course_auto_salted(_shop(spark, source).cart)
 
 
 def sales_by_course_sql_salted(spark: SparkSession, source: str) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from skewkit.functions.amounts import amount, amount_sql
 from skewkit.functions.hashing import fast_hash
-from skewkit.functions.salting import is_hot, register_salt_functions, row_salt
-from skewkit.operators.aggregate import hot_keys, salted_sum
+from skewkit.functions.salting import hot_key_list, is_hot, register_salt_functions, salt_count
+from skewkit.operators.aggregate import hot_key_salts, salted_sum
 from skewkit.session import unique_name
 
 AGGREGATION_SALTS = 7
-HOT_SHARE = 0.01
 
 
 def _as_double(c: str) -> F.Column:
@@ -39,12 +38,12 @@ def sales_by_course_salted(cart: DataFrame, salts: int = AGGREGATION_SALTS) -> D
     return totals.select("courseid", _as_double("totalsell").alias("totalsell"))
 
 
-def sales_by_course_auto_salted(
-    cart: DataFrame, salts: int = AGGREGATION_SALTS, min_share: float = HOT_SHARE
-) -> DataFrame:
-    """Salt only the courses whose exact share of lines reaches ``min_share``."""
-    hot = hot_keys(cart, "courseid", min_share)
-    salt = F.when(is_hot("courseid", hot), row_salt(salts, cart.columns)).otherwise(F.lit(0))
+def sales_by_course_auto_salted(cart: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Salt only the courses with more lines than one task should take, each over as many
+    salts as its lines need; equal to the plain total."""
+    hot = hot_key_salts(cart, "courseid", rows_per_task)
+    salt = F.pmod(fast_hash(*cart.columns), salt_count("courseid", hot, 1))
+    salt = F.when(is_hot("courseid", hot_key_list(hot)), salt).otherwise(F.lit(0))
     partial = (
         cart.select("courseid", salt.alias("__salt"), amount("sellmoney").alias("__v"))
         .groupBy("courseid", "__salt")

@@ -91,3 +91,17 @@ def test_is_hot_never_null(spark):
     df = spark.createDataFrame([(101,), (5,), (None,)], "k bigint")
     assert [r[0] for r in df.select(is_hot("k", [101, 103])).collect()] == [True, False, False]
     assert [r[0] for r in df.select(is_hot("k", [])).collect()] == [False, False, False]
+
+
+def test_salted_sums_equal_plain_on_awkward_keys(spark):
+    from skewkit.operators.aggregate import salted_sum
+
+    # Made-up amounts for the test; the 'x' group holds only NULL or malformed amounts.
+    rows = [("a_b", "1.00"), ("a_b", "2.50"), ("", "3.00"), ("None", "4.00"), (None, "5.00"),
+            (None, None), ("x", None), ("x", "bad")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    plain = {r.k: r.t for r in df.groupBy("k").agg(F.sum(amount("v")).alias("t")).collect()}
+    for salts in (1, 3, 7):
+        got = {r.k: r.total for r in salted_sum(df, ["k"], amount("v"), salts=salts).collect()}
+        assert got == plain
+    assert plain["x"] is None and len(plain) == 5

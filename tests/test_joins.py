@@ -113,3 +113,24 @@ def test_skew_split_equals_plain_course_detail(spark):
     plain = detail_by_course(shop.course, shop.cart, shop.pay)
     split = detail_by_course(shop.course, shop.cart, shop.pay, strategy="skew_split", hot=[101, 103])
     assert bag(plain.collect()) == bag(split.collect())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(fact=rows, dim=rows, how=st.sampled_from(["inner", "left"]),
+       counts=st.dictionaries(st.sampled_from([101, 103, 1]), st.integers(1, 5), max_size=3))
+def test_salted_with_salts_per_key_equals_plain(spark, fact, dim, how, counts):
+    f = spark.createDataFrame(fact, FACT)
+    d = spark.createDataFrame(dim, DIM)
+    plain = f.join(d, ["k", "dt"], how)
+    salted = salted_join(f, d, ["k", "dt"], how, hot=counts)
+    cols = sorted(plain.columns)
+    assert bag(plain.select(*cols).collect()) == bag(salted.select(*cols).collect())
+
+
+def test_hot_key_salts_spread_keys_above_one_task(spark):
+    from skewkit.operators.aggregate import hot_key_salts
+
+    df = spark.createDataFrame([(1,)] * 50 + [(2,)] * 10 + [(3,)] * 5 + [(None,)] * 40, "k bigint")
+    assert hot_key_salts(df, "k", rows_per_task=10) == {1: 5}
+    assert hot_key_salts(df, "k", rows_per_task=4) == {1: 13, 2: 3, 3: 2}
+    assert hot_key_salts(df.limit(0), "k") == {}
