@@ -191,8 +191,11 @@ def detail_by_cart_adaptive_job(spark: SparkSession, source: str, target: str =
 
 
 def detail_by_course_job(
-    spark: SparkSession, source: str, target: str = "sale_course_detail_1", strategy: str = "auto"
+    spark: SparkSession, source: str, target: str = "sale_course_detail_1", strategy: str = "skew_split"
 ) -> DataFrame:
+    """Course-preserving detail.  The default plan spreads hot courses (see
+    ``detail_by_course``): a plain course-preserving join would send every cart line of
+    a hot course to one task.  ``strategy='auto'`` gives the plain join."""
     shop = Shop(spark, source)
     return replace_table(detail_by_course(shop.course, shop.cart, shop.pay, strategy=strategy), target)
 
@@ -228,7 +231,8 @@ def detail_by_course_sized_files_job(
     spark: SparkSession, source: str, target: str = "sale_course_detail_1", file_bytes: int = SIZED_FILE_BYTES
 ) -> DataFrame:
     shop = Shop(spark, source)
-    return write_sized_files(detail_by_course(shop.course, shop.cart, shop.pay), target, file_bytes)
+    rows = detail_by_course(shop.course, shop.cart, shop.pay, strategy="skew_split")
+    return write_sized_files(rows, target, file_bytes)
 
 
 # ---------------------------------------------------------------------------------------

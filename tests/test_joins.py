@@ -134,3 +134,25 @@ def test_hot_key_salts_spread_keys_above_one_task(spark):
     assert hot_key_salts(df, "k", rows_per_task=10) == {1: 5}
     assert hot_key_salts(df, "k", rows_per_task=4) == {1: 13, 2: 3, 3: 2}
     assert hot_key_salts(df.limit(0), "k") == {}
+
+
+def test_adaptive_settings_split_a_skewed_partition(spark):
+    from pyspark.sql import functions as F
+
+    from skewkit.plans.detail import ADAPTIVE_SKEW_SETTINGS
+    from skewkit.session import conf_scope
+
+    # One key holds nine rows in ten, read by eight map tasks.
+    ids = spark.range(0, 200_000, numPartitions=8)
+    fact = ids.select(F.when(F.col("id") % 10 < 9, F.lit(1)).otherwise(F.col("id") % 1000).alias("k"), "id")
+    dim = spark.range(0, 1000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    joined = strategy_join(fact, dim, ["k"], "left", strategy="merge")
+    settings = dict(ADAPTIVE_SKEW_SETTINGS)
+    settings.update({
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    })
+    with conf_scope(spark, settings):
+        assert joined.count() == 200_000
+        joined.collect()
+    assert "skew=true" in _plan(joined)
