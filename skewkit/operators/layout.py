@@ -6,7 +6,6 @@ the write itself and restored afterwards.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -119,11 +118,17 @@ def export_partitions(df: DataFrame, columns: Sequence[str], target_dir: str) ->
     Rows travel as Arrow batches and are written batch by batch, so a task holds one
     batch at a time.  Each file is written under a temporary name and renamed, so a
     retried or speculative task replaces the file rather than adding a second one.
+    The writer captures only plain values, so executors need nothing but pyarrow.
     """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
     selected = df.select(*columns)
-    schema = selected.schema
+    arrow_schema = to_arrow_schema(selected.schema)
+    root_uri = target_dir
 
     def write_partition(batches):
+        import os as _os
+
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
@@ -131,12 +136,13 @@ def export_partitions(df: DataFrame, columns: Sequence[str], target_dir: str) ->
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        fs, root = pafs.FileSystem.from_uri(target_dir)
+        attempt = ctx.taskAttemptId() if ctx else _os.getpid()
+        fs, root = pafs.FileSystem.from_uri(root_uri)
         fs.create_dir(root, recursive=True)
         name = f"part-{part:05d}.parquet"
-        tmp = f"{root}/.{name}.{ctx.taskAttemptId() if ctx else os.getpid()}.tmp"
+        tmp = f"{root}/.{name}.{attempt}.tmp"
         rows = 0
-        with pq.ParquetWriter(tmp, _arrow_schema(schema), filesystem=fs) as writer:
+        with pq.ParquetWriter(tmp, arrow_schema, filesystem=fs) as writer:
             for batch in batches:
                 writer.write_batch(batch)
                 rows += batch.num_rows
@@ -147,13 +153,6 @@ def export_partitions(df: DataFrame, columns: Sequence[str], target_dir: str) ->
     return int(written.agg(F.sum("n")).first()[0] or 0)
 
 
-def _arrow_schema(schema):
-    import pyarrow as pa
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema) if schema.fields else pa.schema([])
-
-
 def foreach_partition(df: DataFrame, callback: Callable) -> None:
     """Pass each partition's rows to ``callback``; it must be safe to run twice."""
     df.foreachPartition(callback)

@@ -119,3 +119,13 @@ def test_stream_resumes_without_loss_or_repeats(spark, scratch):
     final = stream_pay_log_ingest(spark, source, target="pay_stream_test")
     expected, _ = parse_pay_log(lines)
     assert bag(final.collect()) == bag(expected.collect())
+
+
+def test_a_recreated_table_does_not_resume_an_old_checkpoint(spark):
+    source = data_dir("sf0.001")
+    first = stream_pay_log_ingest(spark, source, target="pay_stream_recreated")
+    n = first.count()
+    assert n > 0
+    spark.sql("DROP TABLE pay_stream_recreated")
+    again = stream_pay_log_ingest(spark, source, target="pay_stream_recreated")
+    assert again.count() == n
