@@ -225,3 +225,27 @@ def join_fanout(left: DataFrame, right: DataFrame, key: str, k: int = 20) -> Dat
 
     w = Window.orderBy(F.desc("output_rows"), F.asc(key))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key, "left_rows", "right_rows", "output_rows")
+
+
+def partition_files(df: DataFrame, table_name: str, partition_by: Sequence[str] = ("dt", "dn")) -> DataFrame:
+    """Files, rows and bytes per partition of a stored file-based table.
+
+    Reads Spark's hidden ``_metadata`` columns (file path and size) with the partition
+    columns only, so no data column is decoded; rows are counted per file first, then
+    per partition.  Many small files per partition call for compaction; one huge file
+    for a busy partition calls for more writers.
+    """
+    per_file = df.select(
+        *partition_by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    ).groupBy(*partition_by, "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"))
+    per_partition = per_file.groupBy(*partition_by).agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("rows").alias("n_rows"),
+        F.sum("size").alias("total_bytes"),
+        F.min("rows").alias("min_file_rows"),
+        F.max("rows").alias("max_file_rows"),
+    )
+    return per_partition.select(
+        F.lit(table_name).alias("table_name"), *partition_by, "n_files", "n_rows", "total_bytes",
+        (F.col("total_bytes") / F.col("n_files")).alias("avg_file_bytes"), "min_file_rows", "max_file_rows",
+    )

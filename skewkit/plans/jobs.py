@@ -349,6 +349,19 @@ def join_key_fanout(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
     )
 
 
+def small_file_report(spark: SparkSession, source: str, database: str = "shop") -> DataFrame:
+    """Load the shop logs into tables partitioned by (dt, dn), then report files, rows and
+    bytes per partition of each stored table, to pick partitions to compact or spread."""
+    from skewkit.sources.ingest import SHOP_LOGS, ingest_shop_tables
+
+    ingest_shop_tables(spark, source, database=database)
+    parts = [profile.partition_files(spark.table(f"{database}.{n}"), n) for n in SHOP_LOGS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def catalog_tables(spark: SparkSession, source: str, database: str = RAW_DATABASE) -> dict[str, str]:
     """Catalog names of the shop tables of ``source``.
 

@@ -78,3 +78,18 @@ def test_bucketed_tables_join_without_exchange(spark):
     joined.collect()
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_small_file_report_counts_files_and_rows(spark):
+    from skewkit.plans.jobs import small_file_report
+
+    source = data_dir("odd")
+    report = small_file_report(spark, source, database="files_report").collect()
+    cart = [r for r in report if r.table_name == "course_shopping_cart"]
+    stored = spark.table("files_report.course_shopping_cart")
+    assert sum(r.n_rows for r in cart) == Shop(spark, source).cart.count()
+    files = _files_by_partition(stored)
+    got = {(r.dt or "__HIVE_DEFAULT_PARTITION__", r.dn or "__HIVE_DEFAULT_PARTITION__"): r.n_files for r in cart}
+    assert got == dict(files)
+    for r in cart:
+        assert r.total_bytes > 0 and r.min_file_rows <= r.max_file_rows
