@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from skewkit.functions.amounts import AMOUNT_TYPE, amount
 from skewkit.functions.text import trim_ws
+from skewkit.operators.joins import measure
 from skewkit.session import conf_scope, replace_table, table_exists, unique_name
 from skewkit.sources.shop import PAY_LOG, Shop
 
@@ -186,12 +187,15 @@ def upsert_payments(spark: SparkSession, target: str, records: DataFrame) -> Dat
     current = spark.table(target)
     new_rows = payment_rows(records)
     orders = records.select("orderid").distinct()
-    losing = current.join(orders, ["orderid"], "left_semi").select("dt", "dn")
+    # A delivery is small next to the table: its order ids are measured and, if they fit,
+    # shipped to every task, so the payment table is scanned but never shuffled.
+    shipped = F.broadcast(orders) if measure(orders).fits else orders.hint("merge")
+    losing = current.join(shipped, ["orderid"], "left_semi").select("dt", "dn")
     # The partitions to rewrite: bounded by the table's partitions, reused twice below.
     touched = losing.unionByName(new_rows.select("dt", "dn")).distinct().persist()
-    kept = current.join(touched, _same_partition(current, touched), "left_semi").join(
-        orders, ["orderid"], "left_anti"
-    )
+    # At most one row per partition of the table: small by construction.
+    in_touched = current.join(F.broadcast(touched), _same_partition(current, touched), "left_semi")
+    kept = in_touched.join(shipped, ["orderid"], "left_anti")
     content = kept.unionByName(new_rows).select(*current.columns)
 
     # A managed table in the warehouse: dropping it afterwards removes exactly its files.
