@@ -38,6 +38,7 @@ JOBS = {
     "top_keys": jobs.top_keys,
     "join_key_fanout": jobs.join_key_fanout,
     "small_file_report": jobs.small_file_report,
+    "salt_plan": jobs.salt_plan,
     "sales_by_course": jobs.sales_by_course,
     "sales_by_course_salted": jobs.sales_by_course_salted,
     "sales_by_course_auto_salted": jobs.sales_by_course_auto_salted,

@@ -49,22 +49,33 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     return [r[key] for r in rows]
 
 
-def hot_key_salts(df: DataFrame, key: str, rows_per_task: int | None = None) -> dict:
-    """Each non-NULL key with more rows than one task should take, mapped to the number of
-    salts that spreads it: ``ceil(rows / rows_per_task)``.
+def salt_plan(df: DataFrame, key: str, rows_per_task: int | None = None) -> DataFrame:
+    """Each non-NULL key with more rows than one task should take: its rows, the salts
+    that spread it, ``ceil(rows / rows_per_task)``, and the rows each salt then holds.
 
     ``rows_per_task`` defaults to the table's rows over the shuffle partitions, the load
-    of an average task.  Only keys above that load qualify, so at most as many keys as
-    there are shuffle partitions reach the driver.
+    of an average task.  Only keys above that load qualify, so the plan has at most as
+    many rows as there are shuffle partitions.
     """
     total = df.count()
-    if total == 0:
-        return {}
     if rows_per_task is None:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows_per_task = max(1, math.ceil(total / parts))
     heavy = key_counts(df.select(key).where(F.col(key).isNotNull()), key).where(F.col("n") > rows_per_task)
-    return {r[key]: math.ceil(r["n"] / rows_per_task) for r in heavy.collect()}
+    salts = F.ceil(F.col("n") / F.lit(rows_per_task))
+    return heavy.select(
+        key,
+        F.col("n").alias("rows"),
+        salts.cast("int").alias("salts"),
+        F.ceil(F.col("n") / salts).alias("rows_per_salt"),
+        F.lit(rows_per_task).cast("bigint").alias("rows_per_task"),
+    )
+
+
+def hot_key_salts(df: DataFrame, key: str, rows_per_task: int | None = None) -> dict:
+    """``salt_plan`` as a mapping from each hot key to its number of salts (bounded by the
+    shuffle partitions, so it can be brought to the driver)."""
+    return {r[key]: int(r["salts"]) for r in salt_plan(df, key, rows_per_task).collect()}
 
 
 def salted_sum(

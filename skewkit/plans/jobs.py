@@ -349,6 +349,11 @@ def join_key_fanout(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
     )
 
 
+def salt_plan(spark: SparkSession, source: str, rows_per_task: int | None = None) -> DataFrame:
+    """Courses with more cart lines than one task should take, and the salts each needs."""
+    return aggregate.salt_plan(_shop(spark, source).cart, "courseid", rows_per_task)
+
+
 def small_file_report(spark: SparkSession, source: str, database: str = "shop") -> DataFrame:
     """Load the shop logs into tables partitioned by (dt, dn), then report files, rows and
     bytes per partition of each stored table, to pick partitions to compact or spread."""

@@ -156,3 +156,17 @@ def test_adaptive_settings_split_a_skewed_partition(spark):
         assert joined.count() == 200_000
         joined.collect()
     assert "skew=true" in _plan(joined)
+
+
+def test_salt_plan_matches_brute_force(spark):
+    import collections
+    import math
+
+    from skewkit.plans.jobs import salt_plan
+
+    source = data_dir("odd")
+    cart = spark.read.parquet(f"{source}/course_shopping_cart.parquet").collect()
+    counts = collections.Counter(r.courseid for r in cart if r.courseid is not None)
+    got = {r.courseid: (r.rows, r.salts, r.rows_per_salt) for r in salt_plan(spark, source, rows_per_task=500).collect()}
+    expected = {k: (n, math.ceil(n / 500), math.ceil(n / math.ceil(n / 500))) for k, n in counts.items() if n > 500}
+    assert got == expected and expected
