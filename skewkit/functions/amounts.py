@@ -61,7 +61,7 @@ def sum_amount(col: Column | str) -> Column:
 
 
 def amount_sql(column: str) -> str:
-    """The amount rule as a DuckDB SQL expression, for reference queries run outside Spark."""
+    """The amount rule as a DuckDB SQL expression, for expected-result queries run outside Spark."""
     trimmed = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"CASE WHEN regexp_full_match({trimmed}, '-?[0-9]+(\\.[0-9]{{1,2}})?') "

@@ -236,7 +236,7 @@ def detail_by_course_sized_files_job(
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the three shapes, over views named as the shop tables.
+# Expected-result SQL (DuckDB) for the three shapes, over views named as the shop tables.
 
 DETAIL_BY_CART_SQL = """
 SELECT c.courseid, s.coursename, s.status, s.pointlistid, s.majorid, s.chapterid,

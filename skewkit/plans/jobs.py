@@ -448,7 +448,7 @@ def cache_and_export_orderids(
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named as the shop tables.
+# Expected-result SQL (DuckDB) over views named as the shop tables.
 
 FILTER_KEY_EQUALS_SQL = "SELECT * FROM course_shopping_cart WHERE orderid = 'odid-0'"
 FILTER_KEY_RANGE_SQL = "SELECT * FROM course_pay WHERE orderid BETWEEN 'odid-1000' AND 'odid-1099'"

@@ -180,7 +180,7 @@ def dedup_cart_lines(cart: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named as the shop tables.
+# Expected-result SQL (DuckDB) over views named as the shop tables.
 
 AMOUNT_QUALITY_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows,

@@ -187,7 +187,7 @@ def order_reconciliation(cart: DataFrame, pay: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named as the shop tables.
+# Expected-result SQL (DuckDB) over views named as the shop tables.
 
 SALES_BY_COURSE_SQL = f"""
 SELECT courseid, CAST(sum({amount_sql('sellmoney')}) AS DOUBLE) AS totalsell

@@ -277,7 +277,7 @@ def upsert_pay_delivery_job(
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the validation rules, over a view named pay_log_lines.
+# Expected-result SQL (DuckDB) for the validation rules, over a view named pay_log_lines.
 
 _TRIMMED = "regexp_replace(value, '^\\s+|\\s+$', '', 'g')"
 

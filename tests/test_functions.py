@@ -38,7 +38,7 @@ def test_amount_rule(spark):
     assert [(r.v, r.s) for r in got] == [(v, s) for _, v, s in AMOUNTS]
 
 
-def test_amount_rule_matches_reference_sql():
+def test_amount_rule_matches_its_sql_form():
     con = duckdb.connect()
     for text, value, _ in AMOUNTS:
         got = con.execute(f"SELECT {amount_sql('x')} FROM (SELECT ?::VARCHAR AS x)", [text]).fetchone()[0]
