@@ -193,8 +193,9 @@ def upsert_payments(spark: SparkSession, target: str, records: DataFrame) -> Dat
     losing = current.join(shipped, ["orderid"], "left_semi").select("dt", "dn")
     # The partitions to rewrite: bounded by the table's partitions, reused twice below.
     touched = losing.unionByName(new_rows.select("dt", "dn")).distinct().persist()
-    # At most one row per partition of the table: small by construction.
-    in_touched = current.join(F.broadcast(touched), _same_partition(current, touched), "left_semi")
+    # At most one row per partition of the table; measured all the same before shipping.
+    parts = F.broadcast(touched) if measure(touched).fits else touched
+    in_touched = current.join(parts, _same_partition(current, parts), "left_semi")
     kept = in_touched.join(shipped, ["orderid"], "left_anti")
     content = kept.unionByName(new_rows).select(*current.columns)
 
