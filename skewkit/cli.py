@@ -39,6 +39,7 @@ JOBS = {
     "join_key_fanout": jobs.join_key_fanout,
     "small_file_report": jobs.small_file_report,
     "salt_plan": jobs.salt_plan,
+    "hot_partition_lines": jobs.hot_partition_lines,
     "sales_by_course": jobs.sales_by_course,
     "sales_by_course_salted": jobs.sales_by_course_salted,
     "sales_by_course_auto_salted": jobs.sales_by_course_auto_salted,

@@ -249,3 +249,35 @@ def partition_files(df: DataFrame, table_name: str, partition_by: Sequence[str]
         F.lit(table_name).alias("table_name"), *partition_by, "n_files", "n_rows", "total_bytes",
         (F.col("total_bytes") / F.col("n_files")).alias("avg_file_bytes"), "min_file_rows", "max_file_rows",
     )
+
+
+def hot_partition_keys(
+    df: DataFrame,
+    key: str,
+    partition_by: Sequence[str] = ("dt", "dn"),
+    min_share: float = 0.1,
+    k: int = 5,
+) -> DataFrame:
+    """For each partition holding at least ``min_share`` of the rows: its ``k`` largest keys,
+    their rows and their share of the partition.
+
+    One share near 1 means a hot key made the partition hot (salt the key); many small
+    shares mean the partition is busy throughout (spread its writers).  Rows are counted
+    per (partition, key) first, so the ranking window only sees those counts.
+    """
+    from pyspark.sql import Window
+
+    total = df.count()
+    counts = key_counts(df.select(*partition_by, key), [*partition_by, key], "key_rows")
+    per_partition = Window.partitionBy(*partition_by)
+    ranked = counts.select(
+        "*",
+        F.sum("key_rows").over(per_partition).alias("partition_rows"),
+        F.row_number().over(per_partition.orderBy(F.desc("key_rows"), F.asc_nulls_last(key))).alias("rank"),
+    )
+    hot = ranked.where((F.col("partition_rows") >= F.lit(min_share * total)) & (F.col("rank") <= k))
+    return hot.select(
+        *partition_by, "partition_rows", (F.col("partition_rows") / F.lit(max(total, 1))).alias("partition_share"),
+        F.col("rank").cast("int").alias("rank"), key, "key_rows",
+        (F.col("key_rows") / F.col("partition_rows")).alias("key_share"),
+    )

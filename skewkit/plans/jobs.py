@@ -354,6 +354,12 @@ def salt_plan(spark: SparkSession, source: str, rows_per_task: int | None = None
     return aggregate.salt_plan(_shop(spark, source).cart, "courseid", rows_per_task)
 
 
+def hot_partition_lines(spark: SparkSession, source: str, min_share: float = 0.1, k: int = 5) -> DataFrame:
+    """The largest courses inside each cart partition that holds at least ``min_share`` of
+    all lines: whether one course or the whole partition makes it hot."""
+    return profile.hot_partition_keys(_shop(spark, source).cart, "courseid", ("dt", "dn"), min_share, k)
+
+
 def small_file_report(spark: SparkSession, source: str, database: str = "shop") -> DataFrame:
     """Load the shop logs into tables partitioned by (dt, dn), then report files, rows and
     bytes per partition of each stored table, to pick partitions to compact or spread."""
@@ -559,3 +565,13 @@ FROM (SELECT courseid, count(*) AS n FROM course_shopping_cart WHERE courseid IS
 JOIN (SELECT courseid, count(*) AS n FROM sale_courses GROUP BY courseid) s ON s.courseid = c.courseid
 ORDER BY output_rows DESC, c.courseid LIMIT 20
 """
+HOT_PARTITION_LINES_SQL = """
+WITH c AS (SELECT dt, dn, courseid, count(*) AS key_rows FROM course_shopping_cart GROUP BY dt, dn, courseid),
+     r AS (SELECT *, sum(key_rows) OVER (PARTITION BY dt, dn) AS partition_rows,
+                  row_number() OVER (PARTITION BY dt, dn ORDER BY key_rows DESC, courseid ASC NULLS LAST) AS rank
+           FROM c)
+SELECT dt, dn, partition_rows, partition_rows / (SELECT count(*) FROM course_shopping_cart) AS partition_share,
+       CAST(rank AS INTEGER) AS rank, courseid, key_rows, key_rows / partition_rows AS key_share
+FROM r
+WHERE partition_rows >= 0.1 * (SELECT count(*) FROM course_shopping_cart) AND rank <= 5
+"""
