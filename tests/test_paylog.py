@@ -129,3 +129,36 @@ def test_a_recreated_table_does_not_resume_an_old_checkpoint(spark):
     spark.sql("DROP TABLE pay_stream_recreated")
     again = stream_pay_log_ingest(spark, source, target="pay_stream_recreated")
     assert again.count() == n
+
+
+def _first_failed_rule(value: str):
+    """The validation rules written directly against Python's json module."""
+    import re
+
+    text = value.strip()
+    if text == "":
+        return "blank"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "not_json"
+    if not isinstance(obj, dict):
+        return "not_json"
+    orderid, dt, money = obj.get("orderid"), obj.get("dt"), obj.get("paymoney")
+    if not (isinstance(orderid, str) and re.fullmatch(r"odid-[0-9]+", orderid)):
+        return "bad_orderid"
+    if not (isinstance(dt, str) and re.fullmatch(r"[0-9]{8}", dt)):
+        return "bad_dt"
+    if isinstance(money, str):
+        return None if re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", money.strip()) else "bad_paymoney"
+    if isinstance(money, (int, float)) and not isinstance(money, bool):
+        d = Decimal(repr(money))
+        return None if d == d.quantize(Decimal("0.01")) else "bad_paymoney"
+    return "bad_paymoney"
+
+
+def test_rules_match_a_direct_python_check(spark):
+    lines = Shop(spark, data_dir("odd")).pay_log
+    got = {r.line_id: r.reason for r in validate_lines(lines).select("line_id", "reason").collect()}
+    expected = {r.line_id: _first_failed_rule(r.value) for r in lines.collect()}
+    assert got == expected
