@@ -160,6 +160,32 @@ def course_pairs(spark: SparkSession, source: str) -> DataFrame:
     return lines.join(dim, cond, "inner").select("courseid", "cart_courseid")
 
 
+# Spellings Spark SQL accepts for a broadcast hint.
+BROADCAST_HINTS = ("BROADCAST", "BROADCASTJOIN", "MAPJOIN")
+
+COURSE_PAIRS_HINTED_SQL = """
+SELECT /*+ {hint}(s) */ s.courseid, c.courseid AS cart_courseid
+FROM {cart} c JOIN {course} s ON s.courseid = c.courseid
+"""
+
+
+def course_pairs_sql(spark: SparkSession, source: str, hint: str = "BROADCAST") -> DataFrame:
+    """``course_pairs`` written in SQL with a join hint on the catalogue side.
+
+    The hint is one of ``BROADCAST_HINTS`` when the catalogue ids are measured to fit,
+    and ``MERGE`` otherwise, so SQL users get the same size check as the DataFrame API.
+    """
+    if hint.upper() not in BROADCAST_HINTS:
+        raise ValueError(f"not a broadcast hint: {hint}")
+    shop = _shop(spark, source)
+    cart_view, course_view = unique_name("cart"), unique_name("course")
+    shop.cart.select("courseid").createOrReplaceTempView(cart_view)
+    ids = shop.course.select("courseid")
+    ids.createOrReplaceTempView(course_view)
+    chosen = hint.upper() if joins.measure(ids).fits else "MERGE"
+    return spark.sql(COURSE_PAIRS_HINTED_SQL.format(hint=chosen, cart=cart_view, course=course_view))
+
+
 def cart_payments(spark: SparkSession, source: str) -> DataFrame:
     shop = _shop(spark, source)
     return shop.cart.select("orderid", "courseid", "sellmoney").join(

@@ -170,3 +170,16 @@ def test_salt_plan_matches_brute_force(spark):
     got = {r.courseid: (r.rows, r.salts, r.rows_per_salt) for r in salt_plan(spark, source, rows_per_task=500).collect()}
     expected = {k: (n, math.ceil(n / 500), math.ceil(n / math.ceil(n / 500))) for k, n in counts.items() if n > 500}
     assert got == expected and expected
+
+
+@pytest.mark.parametrize("hint", ["BROADCAST", "BROADCASTJOIN", "MAPJOIN"])
+def test_sql_broadcast_hints_broadcast_with_auto_broadcast_off(spark, hint):
+    from skewkit.plans.jobs import course_pairs, course_pairs_sql
+    from skewkit.session import conf_scope
+
+    source = data_dir("sf0.001")
+    with conf_scope(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        df = course_pairs_sql(spark, source, hint)
+        rows = df.collect()
+        assert "BroadcastHashJoin" in _plan(df)
+    assert bag(rows) == bag(course_pairs(spark, source).collect())

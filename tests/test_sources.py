@@ -41,3 +41,31 @@ def test_ingest_from_json_logs(spark, scratch):
     assert bag(counts.collect()) == bag(expected)
     stored = spark.table("json_shop.course_shopping_cart")
     assert bag(stored.select(*shop.cart.columns).collect()) == bag(shop.cart.collect())
+
+
+def test_catalog_table_reads_the_same_by_name_or_current_database(spark):
+    from skewkit.plans.jobs import catalog_tables
+    from skewkit.sources.shop import read_catalog_table
+
+    names = catalog_tables(spark, data_dir("sf0.001"), database="read_test")
+    current = spark.catalog.currentDatabase()
+    try:
+        by_name = read_catalog_table(spark, names["course_shopping_cart"]).collect()
+        by_current = read_catalog_table(spark, "course_shopping_cart", database="read_test").collect()
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    assert bag(by_name) == bag(by_current) == bag(Shop(spark, data_dir("sf0.001")).cart.collect())
+
+
+def test_kept_table_is_read_from_the_cache(spark):
+    from pyspark import StorageLevel
+
+    from skewkit.operators.layout import keep
+
+    for level in (StorageLevel.MEMORY_AND_DISK, StorageLevel.MEMORY_ONLY):
+        cart = keep(Shop(spark, data_dir("sf0.001")).cart, level)
+        try:
+            assert cart.count() > 0
+            assert "InMemoryTableScan" in cart._jdf.queryExecution().executedPlan().toString()
+        finally:
+            cart.unpersist()
