@@ -16,7 +16,6 @@ The strategies below differ only in how the cart meets the course table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
