@@ -93,3 +93,20 @@ def test_small_file_report_counts_files_and_rows(spark):
     assert got == dict(files)
     for r in cart:
         assert r.total_bytes > 0 and r.min_file_rows <= r.max_file_rows
+
+
+def test_rerunning_writes_leaves_one_copy(spark):
+    from skewkit.plans.detail import detail_by_cart_job
+    from skewkit.plans.jobs import rewrite_cart_partitions
+    from skewkit.sources.ingest import ingest_shop_tables
+
+    source = data_dir("sf0.001")
+    cart_rows = Shop(spark, source).cart.count()
+    for _ in range(2):
+        counts = ingest_shop_tables(spark, source, database="rerun_shop").collect()
+        rewritten = rewrite_cart_partitions(spark, source, target="rerun_dynamic").count()
+        detail = detail_by_cart_job(spark, source, target="rerun_detail").count()
+    assert spark.table("rerun_shop.course_shopping_cart").count() == cart_rows
+    assert sum(r.n_rows for r in counts if r.table_name == "course_shopping_cart") == cart_rows
+    assert rewritten == cart_rows == spark.table("rerun_dynamic").count()
+    assert detail == spark.table("rerun_detail").count()
