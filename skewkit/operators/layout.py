@@ -48,6 +48,44 @@ def ensure_partitioned_table(
         like.limit(0).write.format("parquet").partitionBy(*partition_by).saveAsTable(target)
 
 
+def partition_writers(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    max_rows_per_file: int,
+    hash_columns: Sequence[str] | None = None,
+    name: str = "__shard",
+) -> tuple[DataFrame, int]:
+    """Give each row a writer shard so that every partition gets ``ceil(rows / max)``
+    writers, from exact per-partition counts; returns the rows and the total writers.
+
+    The per-partition counts (one row per partition) are measured and joined back by a
+    broadcast when they fit; no row list reaches the driver, only the total.
+    """
+    import math
+
+    from skewkit.functions.hashing import fast_hash
+    from skewkit.operators.joins import measure
+
+    keys = [f"__p{i}" for i in range(len(partition_by))]
+    per_part = (
+        df.groupBy(*partition_by)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .select(
+            *[F.col(c).alias(k) for c, k in zip(partition_by, keys)],
+            F.ceil(F.col("__rows") / F.lit(max_rows_per_file)).cast("int").alias("__writers"),
+        )
+    )
+    writers_total = int(per_part.agg(F.sum("__writers")).first()[0] or 0)
+    small = F.broadcast(per_part) if measure(per_part).fits else per_part
+    cond = None
+    for c, k in zip(partition_by, keys):
+        term = df[c].eqNullSafe(small[k])
+        cond = term if cond is None else cond & term
+    hashed = fast_hash(*(hash_columns or df.columns))
+    laid = df.join(small, cond, "left").withColumn(name, F.pmod(hashed, F.col("__writers")).cast("int"))
+    return laid.drop(*keys, "__writers"), max(writers_total, 1)
+
+
 def write_partitions(
     df: DataFrame,
     target: str,
@@ -55,21 +93,35 @@ def write_partitions(
     hot: Mapping[str, str] | Sequence[Mapping[str, str]] = (),
     shards: int = HOT_PARTITION_SHARDS,
     hash_columns: Sequence[str] = SHARD_HASH_COLUMNS,
+    max_rows_per_file: int | None = None,
 ) -> DataFrame:
-    """Overwrite the partitions of ``target`` that ``df`` holds, one file per partition and
-    up to ``shards`` files for each hot partition; partitions ``df`` lacks survive.
-
-    One shuffle on (partition columns, shard) with an explicit count puts each
-    partition-and-shard on exactly one writer; the dynamic overwrite replaces only the
-    partitions written.
+    """Overwrite the partitions of ``target`` that ``df`` holds; partitions ``df`` lacks
+    survive (dynamic overwrite).
+
+    By default each partition is written by one task, so it gets one file, and each hot
+    partition by up to ``shards`` tasks.  With ``max_rows_per_file``, every partition
+    instead gets as many writers as its row count needs and no file exceeds that many
+    rows -- the layout to use when single partitions outgrow one task.  Either way one
+    shuffle on (partition columns, shard) with an explicit count puts each
+    partition-and-shard on exactly one writer.
     """
     spark = df.sparkSession
     ensure_partitioned_table(spark, target, df, partition_by)
-    laid = assign_shard(df, hot, shards, hash_columns, name="__shard") if hot else df.withColumn("__shard", F.lit(0))
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards)
+    if max_rows_per_file:
+        laid, writers = partition_writers(df, partition_by, max_rows_per_file)
+        n = max(n, writers)
+    elif hot:
+        laid = assign_shard(df, hot, shards, hash_columns, name="__shard")
+    else:
+        laid = df.withColumn("__shard", F.lit(0))
     spread = laid.repartition(n, *[F.col(c) for c in partition_by], F.col("__shard")).drop("__shard")
     columns = spark.table(target).columns
-    with conf_scope(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    if max_rows_per_file:
+        # A table insert takes no writer options; the file bound is a session setting.
+        settings["spark.sql.files.maxRecordsPerFile"] = str(max_rows_per_file)
+    with conf_scope(spark, settings):
         spread.select(*columns).write.insertInto(target, overwrite=True)
     spark.catalog.refreshTable(target)
     return spark.table(target)

@@ -110,3 +110,20 @@ def test_rerunning_writes_leaves_one_copy(spark):
     assert sum(r.n_rows for r in counts if r.table_name == "course_shopping_cart") == cart_rows
     assert rewritten == cart_rows == spark.table("rerun_dynamic").count()
     assert detail == spark.table("rerun_detail").count()
+
+
+def test_row_bounded_layout_spreads_every_large_partition(spark):
+    import math
+
+    cart = Shop(spark, data_dir("odd")).cart
+    stored = write_partitions(cart, "bounded_target", max_rows_per_file=2000)
+    files = _files_by_partition(stored)
+    sizes = {}
+    for f in stored.inputFiles():
+        sizes[f] = spark.read.parquet(f).count()
+    assert max(sizes.values()) <= 2000
+    counts = {(r.dt or "__HIVE_DEFAULT_PARTITION__", r.dn or "__HIVE_DEFAULT_PARTITION__"): r["count"]
+              for r in cart.groupBy("dt", "dn").count().collect()}
+    for part, n in counts.items():
+        assert files[part] >= math.ceil(n / 2000)
+    assert bag(stored.collect()) == bag(cart.select(*stored.columns).collect())
