@@ -6,6 +6,8 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
+
 from conftest import bag, data_dir
 from skewkit.sources.paylog import (
     parse_pay_log,
@@ -59,8 +61,9 @@ def test_accepted_records_are_distinct_and_keep_smallest_line(spark):
     assert rejects.count() == sum(1 for r in LINES if r[3])
 
 
-def test_scan_json_matches_python_json(spark):
-    source = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_scan_json_matches_python_json(spark, folder):
+    source = data_dir(folder)
     lines = Shop(spark, source).pay_log
     got = scan_json(lines)
     expected = []
