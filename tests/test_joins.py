@@ -183,3 +183,21 @@ def test_sql_broadcast_hints_broadcast_with_auto_broadcast_off(spark, hint):
         rows = df.collect()
         assert "BroadcastHashJoin" in _plan(df)
     assert bag(rows) == bag(course_pairs(spark, source).collect())
+
+
+def test_ranged_payments_switch_to_broadcast_at_run_time(spark):
+    from skewkit.plans.jobs import ranged_payments
+    from skewkit.session import conf_scope
+
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    }
+    with conf_scope(spark, settings):
+        df = ranged_payments(spark, data_dir("sf0.01"))
+        static = df._jdf.queryExecution().sparkPlan().toString()
+        df.collect()
+        final = _plan(df)
+    assert "SortMergeJoin" in static
+    assert "BroadcastHashJoin" in final
