@@ -69,3 +69,20 @@ def test_kept_table_is_read_from_the_cache(spark):
             assert "InMemoryTableScan" in cart._jdf.queryExecution().executedPlan().toString()
         finally:
             cart.unpersist()
+
+
+def test_jobs_read_a_catalog_database_like_a_folder(spark):
+    from skewkit.plans import detail, jobs
+
+    folder = data_dir("sf0.001")
+    ingest_shop_tables(spark, folder, database="db_source")
+    for job in (jobs.course_revenue, jobs.order_reconciliation, jobs.latest_course_snapshot):
+        from_db = job(spark, "db_source")
+        from_files = job(spark, folder)
+        if job is jobs.latest_course_snapshot:
+            assert from_db.count() == from_files.count()
+        else:
+            assert bag(from_db.collect()) == bag(from_files.select(*from_db.columns).collect())
+    by_db = detail.detail_by_cart(*[Shop(spark, "db_source").table(n) for n in ("sale_courses", "course_shopping_cart", "course_pay")])
+    by_files = detail.detail_by_cart(*[Shop(spark, folder).table(n) for n in ("sale_courses", "course_shopping_cart", "course_pay")])
+    assert bag(by_db.collect()) == bag(by_files.collect())
