@@ -127,3 +127,23 @@ def test_row_bounded_layout_spreads_every_large_partition(spark):
     for part, n in counts.items():
         assert files[part] >= math.ceil(n / 2000)
     assert bag(stored.collect()) == bag(cart.select(*stored.columns).collect())
+
+
+def test_insert_overwrite_replaces_rows_and_matches_columns_by_name(spark):
+    from pyspark.sql.types import StructType
+
+    from skewkit.plans.detail import detail_by_cart, detail_by_cart_adaptive_job
+    from skewkit.sources.schemas import DETAIL_SCHEMA
+
+    reversed_fields = list(reversed(DETAIL_SCHEMA.fields))
+
+    # A stale row, made up for the test, that the overwrite must remove.
+    stale = spark.createDataFrame([tuple(None if f.dataType.simpleString() == "bigint" else "stale"
+                                         for f in reversed_fields)], StructType(reversed_fields))
+    stale.write.mode("overwrite").saveAsTable("adaptive_target")
+    source = data_dir("sf0.001")
+    stored = detail_by_cart_adaptive_job(spark, source, target="adaptive_target")
+    assert stored.columns == [f.name for f in reversed_fields]
+    shop = Shop(spark, source)
+    expected = detail_by_cart(shop.course, shop.cart, shop.pay).select(*stored.columns)
+    assert bag(stored.collect()) == bag(expected.collect())
