@@ -70,13 +70,14 @@ def measure(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> SizeCh
 def join(
     left: DataFrame,
     right: DataFrame,
-    on: Sequence[str],
+    on: str | Sequence[str],
     how: str = "inner",
     strategy: str = "auto",
     limit_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Equi-join on column names with a chosen strategy; NULL keys never match."""
-    on = list(on)
+    """Equi-join on column names (one name or a list) with a chosen strategy; NULL keys
+    never match."""
+    on = [on] if isinstance(on, str) else list(on)
     if strategy == "auto":
         return left.join(right, on, how)
     if strategy == "merge":
@@ -116,7 +117,7 @@ def replicate_rows(df: DataFrame, key: str, hot: Hot, salts: int, name: str = SA
 def salted_join(
     fact: DataFrame,
     dim: DataFrame,
-    on: Sequence[str],
+    on: str | Sequence[str],
     how: str = "left",
     hot: Hot = (),
     salts: int = 36,
@@ -131,7 +132,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError("a salted join can only keep the fact side: use 'inner' or 'left'")
-    on = list(on)
+    on = [on] if isinstance(on, str) else list(on)
     key = key or on[0]
     if not hot_key_list(hot) or (not isinstance(hot, Mapping) and salts <= 1):
         return fact.join(dim, on, how)

@@ -201,3 +201,14 @@ def test_ranged_payments_switch_to_broadcast_at_run_time(spark):
         final = _plan(df)
     assert "SortMergeJoin" in static
     assert "BroadcastHashJoin" in final
+
+
+def test_join_keys_may_be_one_name_or_a_list(spark):
+    fact = spark.createDataFrame([(1, "d", "x"), (2, "d", "y")], FACT)
+    dim = spark.createDataFrame([(1, "d", "a")], DIM)
+    for strategy in ("auto", "merge", "broadcast"):
+        one = strategy_join(fact, dim.drop("dt"), "k", "left", strategy=strategy)
+        many = strategy_join(fact, dim.drop("dt"), ["k"], "left", strategy=strategy)
+        assert bag(one.collect()) == bag(many.collect())
+    salted = salted_join(fact, dim.drop("dt"), "k", "left", hot=[1], salts=4)
+    assert bag(salted.collect()) == bag(fact.join(dim.drop("dt"), "k", "left").collect())
