@@ -80,7 +80,7 @@ def hot_key_salts(df: DataFrame, key: str, rows_per_task: int | None = None) ->
 
 def salted_sum(
     df: DataFrame,
-    keys: Sequence[str],
+    keys: str | Sequence[str],
     value: Column,
     salts: int = 7,
     name: str = "total",
@@ -91,7 +91,7 @@ def salted_sum(
     Exact for decimal values whatever the salts; keys keep their type and NULL stays a
     group of its own.
     """
-    keys = list(keys)
+    keys = [keys] if isinstance(keys, str) else list(keys)
     salt = row_salt(salts, hash_columns or df.columns)
     partial = (
         df.select(*keys, salt.alias(SALT_COLUMN), value.alias("__v"))

@@ -106,6 +106,7 @@ def write_partitions(
     partition-and-shard on exactly one writer.
     """
     spark = df.sparkSession
+    partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     ensure_partitioned_table(spark, target, df, partition_by)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards)
     if max_rows_per_file:
