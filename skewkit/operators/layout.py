@@ -159,8 +159,20 @@ def keep(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> D
     """Keep ``df`` for reuse at ``level``.
 
     ``OFF_HEAP`` only holds blocks in memory when the cluster enables off-heap memory
-    (``spark.memory.offHeap.enabled`` and a size); otherwise they fall back to disk.
+    (``spark.memory.offHeap.enabled`` and a size); otherwise they land on disk, and the
+    caller is warned.
     """
+    if level.useOffHeap:
+        conf = df.sparkSession.sparkContext.getConf()
+        enabled = conf.get("spark.memory.offHeap.enabled", "false").lower() == "true"
+        if not enabled:
+            import warnings
+
+            warnings.warn(
+                "OFF_HEAP caching without spark.memory.offHeap.enabled: blocks will be kept on disk",
+                RuntimeWarning,
+                stacklevel=2,
+            )
     return df.persist(level)
 
 

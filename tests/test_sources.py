@@ -86,3 +86,15 @@ def test_jobs_read_a_catalog_database_like_a_folder(spark):
     by_db = detail.detail_by_cart(*[Shop(spark, "db_source").table(n) for n in ("sale_courses", "course_shopping_cart", "course_pay")])
     by_files = detail.detail_by_cart(*[Shop(spark, folder).table(n) for n in ("sale_courses", "course_shopping_cart", "course_pay")])
     assert bag(by_db.collect()) == bag(by_files.collect())
+
+
+def test_off_heap_caching_without_off_heap_memory_warns(spark):
+    import pytest
+    from pyspark import StorageLevel
+
+    from skewkit.operators.layout import keep
+
+    cart = Shop(spark, data_dir("sf0.001")).cart
+    with pytest.warns(RuntimeWarning, match="OFF_HEAP"):
+        kept = keep(cart, StorageLevel.OFF_HEAP)
+    kept.unpersist()
