@@ -55,14 +55,23 @@ def exact_distinct_counts(df: DataFrame) -> DataFrame:
     return pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
 
 
-def column_profile(df: DataFrame, table_name: str, exact: bool = True, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Per column: type, min, max, NULLs, distinct values, mean and largest text length.
+def column_profile(
+    df: DataFrame,
+    table_name: str,
+    exact: bool = True,
+    lg_k: int = SKETCH_LG_K,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Per column (``columns``, or every column when None): type, min, max, NULLs,
+    distinct values, mean and largest text length.
 
     Numbers compare as numbers, text by code points.  Everything but exact distinct
     counts comes from one aggregation over the table.  ``exact=False`` estimates the
     distinct counts with mergeable sketches in that same pass; exact counts take one
     more pass (``exact_distinct_counts``).
     """
+    if columns is not None:
+        df = df.select(*columns)
     aggs, rows = [], []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)

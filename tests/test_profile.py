@@ -88,3 +88,14 @@ def test_sql_salted_total_keeps_bigint_keys(spark):
     assert dict(df.dtypes)["courseid"] == "bigint"
     plain = jobs.sales_by_course(spark, data_dir("odd"))
     assert bag(df.collect()) == bag(plain.collect())
+
+
+def test_column_profile_of_chosen_columns(spark):
+    from skewkit.operators.profile import column_profile
+
+    cart = spark.read.parquet(f"{data_dir('odd')}/course_shopping_cart.parquet")
+    some = {r.column_name: r for r in column_profile(cart, "c", columns=["courseid", "dn"]).collect()}
+    every = {r.column_name: r for r in column_profile(cart, "c").collect()}
+    assert set(some) == {"courseid", "dn"} and len(every) == len(cart.columns)
+    for name, row in some.items():
+        assert row == every[name]
