@@ -224,4 +224,5 @@ def foreach_partition(df: DataFrame, callback: Callable) -> None:
 
 
 def sized_rebalance(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """A size-aware rebalance before a write, by ``columns`` when given."""
     return df.hint("rebalance", *columns) if columns else df.hint("rebalance")

@@ -110,6 +110,7 @@ def column_profile(
 
 
 def column_stats(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
+    """Column profiles of several tables, one after another."""
     return _union([column_profile(df, name, exact) for name, df in tables.items()])
 
 

@@ -17,14 +17,17 @@ from skewkit.functions.salting import is_hot
 
 
 def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """Pick and order columns."""
     return df.select(*columns)
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns by a mapping."""
     return df.withColumnsRenamed(dict(mapping))
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Drop columns by name."""
     return df.drop(*names)
 
 
@@ -39,6 +42,7 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def filter_key_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value``; pushed into the scan."""
     return df.where(F.col(column) == F.lit(value))
 
 
@@ -104,6 +108,7 @@ def union_all(*parts: DataFrame) -> DataFrame:
 
 
 def limit_rows(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """At most ``n`` rows, in ``order_by`` order when given, else arbitrary ones."""
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(n)

@@ -33,6 +33,7 @@ JOIN_SALTS = 36
 
 
 def cart_lines(cart: DataFrame, with_partition: bool = True) -> DataFrame:
+    """Cart columns of the detail, clashing names prefixed with ``cart_``."""
     cols = [
         F.col("courseid"), F.col("orderid"), F.col("discount").alias("cart_discount"),
         F.col("sellmoney"), F.col("createtime").alias("cart_createtime"),
@@ -43,6 +44,7 @@ def cart_lines(cart: DataFrame, with_partition: bool = True) -> DataFrame:
 
 
 def payments(pay: DataFrame, with_partition: bool = True) -> DataFrame:
+    """Payment columns of the detail, clashing names prefixed with ``pay_``."""
     cols = [
         F.col("orderid"), F.col("discount").alias("pay_discount"), F.col("paymoney"),
         F.col("createtime").alias("pay_createtime"),
@@ -133,19 +135,23 @@ def detail_bucketed(
 def detail_by_cart_job(
     spark: SparkSession, source: str, target: str = "sale_course_detail", strategy: str = "auto"
 ) -> DataFrame:
+    """Build the cart-preserving detail with ``strategy`` and store it as ``target``."""
     shop = Shop(spark, source)
     return replace_table(detail_by_cart(shop.course, shop.cart, shop.pay, strategy=strategy), target)
 
 
 def detail_by_cart_broadcast_job(spark: SparkSession, source: str, target: str = "sale_course_detail") -> DataFrame:
+    """The cart-preserving detail with the catalogue measured and broadcast."""
     return detail_by_cart_job(spark, source, target, strategy="broadcast")
 
 
 def detail_by_cart_sort_merge_job(spark: SparkSession, source: str, target: str = "sale_course_detail") -> DataFrame:
+    """The cart-preserving detail by shuffle joins only."""
     return detail_by_cart_job(spark, source, target, strategy="merge")
 
 
 def detail_by_cart_salted_job(spark: SparkSession, source: str, target: str = "sale_course_detail") -> DataFrame:
+    """The cart-preserving detail with courses 101 and 103 spread over 36 salts."""
     return detail_by_cart_job(spark, source, target, strategy="salted")
 
 
@@ -199,6 +205,7 @@ def detail_by_course_job(
 
 
 def detail_by_course_skew_split_job(spark: SparkSession, source: str, target: str = "sale_course_detail_1") -> DataFrame:
+    """The course-preserving detail with hot courses spread over many tasks."""
     return detail_by_course_job(spark, source, target, strategy="skew_split")
 
 
@@ -228,6 +235,7 @@ def write_sized_files(df: DataFrame, target: str, file_bytes: int = SIZED_FILE_B
 def detail_by_course_sized_files_job(
     spark: SparkSession, source: str, target: str = "sale_course_detail_1", file_bytes: int = SIZED_FILE_BYTES
 ) -> DataFrame:
+    """The course-preserving detail stored in files of about ``file_bytes``."""
     shop = Shop(spark, source)
     rows = detail_by_course(shop.course, shop.cart, shop.pay, strategy="skew_split")
     return write_sized_files(rows, target, file_bytes)

@@ -44,33 +44,40 @@ def _shop(spark: SparkSession, source: str) -> Shop:
 
 
 def filter_key_equals(spark: SparkSession, source: str, orderid: str = LOOKUP_ORDER) -> DataFrame:
+    """All cart lines of one order; the equality is pushed into the scan."""
     return relational.filter_key_equals(_shop(spark, source).cart, "orderid", orderid)
 
 
 def filter_key_range(
     spark: SparkSession, source: str, low: str = ORDER_RANGE[0], high: str = ORDER_RANGE[1]
 ) -> DataFrame:
+    """Payments whose order id lies in a text range, inclusive; the range is pushed into the scan."""
     return relational.filter_key_range(_shop(spark, source).pay, "orderid", low, high)
 
 
 def filter_partition(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines of the hot (day, site) partition."""
     return relational.filter_partition(_shop(spark, source).cart, HOT_PARTITION)
 
 
 def filter_exclude_partition(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines outside the hot partition, NULL partitions included: the exact complement."""
     return relational.filter_exclude_partition(_shop(spark, source).cart, HOT_PARTITION)
 
 
 def split_hot_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Every cart line flagged hot (courses 101 and 103) or not; the flag is never NULL."""
     return relational.split_hot_keys(_shop(spark, source).cart, "courseid", HOT_COURSES)
 
 
 def union_all(spark: SparkSession, source: str) -> DataFrame:
+    """The hot-course and other cart lines appended by column name: the cart again, repeats kept."""
     hot, cold = relational.hot_and_cold(_shop(spark, source).cart, "courseid", HOT_COURSES)
     return relational.union_all(hot, cold)
 
 
 def rename_clashing_columns(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines ready to join payments: discount and createtime prefixed, the cart's course name dropped."""
     cart = relational.prefix_columns(_shop(spark, source).cart, "cart_", ["discount", "createtime"])
     return cart.drop("coursename").select(
         "courseid", "orderid", "cart_discount", "sellmoney", "cart_createtime", "dt", "dn"
@@ -78,14 +85,17 @@ def rename_clashing_columns(spark: SparkSession, source: str) -> DataFrame:
 
 
 def conform_course_schema(spark: SparkSession, source: str) -> DataFrame:
+    """Catalogue rows in the declared 15-column schema, matched by name."""
     return relational.conform_schema(_shop(spark, source).course, COURSE_SCHEMA)
 
 
 def limit_rows(spark: SparkSession, source: str, n: int = LIMIT_ROWS) -> DataFrame:
+    """An arbitrary ``n`` cart lines, a sub-bag of the cart."""
     return relational.limit_rows(_shop(spark, source).cart, n)
 
 
 def sample_rows(spark: SparkSession, source: str, modulus: int = 10) -> DataFrame:
+    """A repeatable one-in-``modulus`` sample of cart lines by md5 row hash."""
     return relational.sample_by_hash(_shop(spark, source).cart, ROW_HASH_COLUMNS, modulus)
 
 
@@ -94,26 +104,31 @@ def sample_rows(spark: SparkSession, source: str, modulus: int = 10) -> DataFram
 
 
 def salt_key_job(spark: SparkSession, source: str, salts: int = KEY_SALTS) -> DataFrame:
+    """Each line's course id prefixed with a repeatable salt in ``0 .. salts-1``."""
     cart = _shop(spark, source).cart
     salt = F.pmod(md5_prefix_hash(*ROW_HASH_COLUMNS), F.lit(salts))
     return cart.select("orderid", "courseid", salt_key("courseid", salt).alias("salted_key"))
 
 
 def unsalt_key_job(spark: SparkSession, source: str, salts: int = KEY_SALTS) -> DataFrame:
+    """Salted course ids next to the text after their first underscore and the original id."""
     salted = salt_key_job(spark, source, salts)
     return salted.select("salted_key", unsalt_key("salted_key").alias("unsalted_key"), "courseid")
 
 
 def assign_shard(spark: SparkSession, source: str) -> DataFrame:
+    """A writer shard per cart line: 0 to 4 in the hot partition, 0 elsewhere."""
     return layout.assign_shard(_shop(spark, source).cart, HOT_PARTITION, SHARDS, ROW_HASH_COLUMNS)
 
 
 def salt_rows(spark: SparkSession, source: str, salts: int = JOIN_SALTS) -> DataFrame:
+    """A join salt per cart line: 0 to 35 for the hot courses, 0 otherwise."""
     salt = F.pmod(md5_prefix_hash(*ROW_HASH_COLUMNS), F.lit(salts))
     return joins.salt_rows(_shop(spark, source).cart, "courseid", HOT_COURSES, salts, salt=salt, name="salt")
 
 
 def replicate_rows(spark: SparkSession, source: str, salts: int = JOIN_SALTS) -> DataFrame:
+    """Catalogue rows of the hot courses once per salt, other rows once with salt 0."""
     return joins.replicate_rows(_shop(spark, source).course, "courseid", HOT_COURSES, salts, name="salt")
 
 
@@ -132,6 +147,7 @@ def _course_cart(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame
 
 
 def join_course_cart_inner(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines with their catalogue rows of the same course, day and site."""
     lines, courses = _course_cart(spark, source)
     return lines.join(courses, ["courseid", "dt", "dn"], "inner").select(*_COURSE_CART_COLUMNS)
 
@@ -144,6 +160,7 @@ def join_course_cart_right(spark: SparkSession, source: str) -> DataFrame:
 
 
 def course_pairs_salted(spark: SparkSession, source: str, salts: int = JOIN_SALTS) -> DataFrame:
+    """The inner course-cart join with the hot courses spread over ``salts`` tasks."""
     lines, courses = _course_cart(spark, source)
     pairs = joins.salted_join(lines, courses, ["courseid", "dt", "dn"], "inner", hot=HOT_COURSES, salts=salts)
     return pairs.select(*_COURSE_CART_COLUMNS)
@@ -187,6 +204,7 @@ def course_pairs_sql(spark: SparkSession, source: str, hint: str = "BROADCAST")
 
 
 def cart_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Every cart line with the payments of its order in any partition, unpaid lines kept."""
     shop = _shop(spark, source)
     return shop.cart.select("orderid", "courseid", "sellmoney").join(
         shop.pay.select("orderid", "paymoney"), ["orderid"], "left"
@@ -221,116 +239,141 @@ def ranged_payments(
 
 
 def key_frequency(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines per course id, NULL a group of its own."""
     return aggregate.key_counts(_shop(spark, source).cart, "courseid")
 
 
 def top_keys(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """The ``k`` course ids with the most cart lines, ranked."""
     return aggregate.top_keys(_shop(spark, source).cart, "courseid", k).select(
         F.col("rank").cast("int").alias("rank"), "courseid", "n"
     )
 
 
 def sales_by_course(spark: SparkSession, source: str) -> DataFrame:
+    """Exact total sold per course."""
     return revenue.sales_by_course(_shop(spark, source).cart)
 
 
 def sales_by_course_salted(spark: SparkSession, source: str) -> DataFrame:
+    """The total sold per course through per-(course, salt) partial sums."""
     return revenue.sales_by_course_salted(_shop(spark, source).cart, KEY_SALTS)
 
 
 def sales_by_course_auto_salted(spark: SparkSession, source: str) -> DataFrame:
+    """The total sold per course, salting only the courses the counts show to be hot."""
     return revenue.sales_by_course_auto_salted(_shop(spark, source).cart)
 
 
 def sales_by_course_sql_salted(spark: SparkSession, source: str) -> DataFrame:
+    """The salted total per course written in SQL with registered salt functions."""
     return revenue.sales_by_course_sql_salted(_shop(spark, source).cart, KEY_SALTS)
 
 
 def course_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Total sold per course id and catalogue name, lines matched in their own partition."""
     shop = _shop(spark, source)
     return revenue.course_revenue(shop.course, shop.cart)
 
 
 def teacher_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Lines and amount credited to each teacher of the course, in the same partition."""
     shop = _shop(spark, source)
     return revenue.teacher_revenue(shop.course, shop.cart)
 
 
 def subject_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Lines and amount credited to each subject of the course, in the same partition."""
     shop = _shop(spark, source)
     return revenue.subject_sales(shop.course, shop.cart)
 
 
 def daily_site_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Lines, distinct orders and amount per (day, site) partition of the cart."""
     return revenue.daily_site_revenue(_shop(spark, source).cart)
 
 
 def order_payment_by_course(spark: SparkSession, source: str, orderid: str = LOOKUP_ORDER) -> DataFrame:
+    """One order's payments summed per course of its lines."""
     shop = _shop(spark, source)
     return revenue.order_payment_by_course(shop.cart, shop.pay, orderid)
 
 
 def course_conversion(spark: SparkSession, source: str) -> DataFrame:
+    """Per course: lines, lines of paid orders, and their share."""
     shop = _shop(spark, source)
     return revenue.course_conversion(shop.cart, shop.pay)
 
 
 def order_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Per order: lines, payments, amount sold, amount paid and the difference."""
     shop = _shop(spark, source)
     return revenue.order_reconciliation(shop.cart, shop.pay)
 
 
 def amount_quality_report(spark: SparkSession, source: str) -> DataFrame:
+    """Missing, valid and malformed values and the valid total of every amount column."""
     shop = _shop(spark, source)
     return quality.amount_quality_report(shop.course, shop.cart, shop.pay)
 
 
 def late_cart_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines logged days after they were created, with the lag."""
     return quality.late_cart_lines(_shop(spark, source).cart)
 
 
 def unpaid_cart_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines whose order has no payment anywhere."""
     shop = _shop(spark, source)
     return quality.unpaid_cart_lines(shop.cart, shop.pay)
 
 
 def orphan_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Payments whose order has no cart line anywhere."""
     shop = _shop(spark, source)
     return quality.orphan_payments(shop.cart, shop.pay)
 
 
 def cross_partition_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Orders paid in another (day, site) partition than a cart line of theirs."""
     shop = _shop(spark, source)
     return quality.cross_partition_payments(shop.cart, shop.pay)
 
 
 def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Orders paid more than once with differing payment rows."""
     return quality.duplicate_payments(_shop(spark, source).pay)
 
 
 def courses_without_carts(spark: SparkSession, source: str) -> DataFrame:
+    """Catalogue courses that no cart line names."""
     shop = _shop(spark, source)
     return quality.courses_without_carts(shop.course, shop.cart)
 
 
 def unknown_course_carts(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines and orders per course id missing from the catalogue."""
     shop = _shop(spark, source)
     return quality.unknown_course_carts(shop.course, shop.cart)
 
 
 def course_price_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Courses whose valid list price differs between catalogue dumps."""
     return quality.course_price_changes(_shop(spark, source).course)
 
 
 def latest_course_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """One current catalogue row per course, from its latest dump."""
     return quality.latest_course_snapshot(_shop(spark, source).course)
 
 
 def approx_distinct_orders_per_course(spark: SparkSession, source: str) -> DataFrame:
+    """Exact lines and estimated distinct orders per course."""
     return quality.approx_distinct_orders_per_course(_shop(spark, source).cart)
 
 
 def dedup_cart_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The cart without exact repeats."""
     return quality.dedup_cart_lines(_shop(spark, source).cart)
 
 
@@ -354,14 +397,17 @@ def _key_pairs(spark: SparkSession, source: str) -> list[tuple[str, str, DataFra
 
 
 def partition_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Rows per (day, site) partition of each shop table and the partition's share."""
     return profile.partition_shares(_tables(spark, source))
 
 
 def hot_keys_exact(spark: SparkSession, source: str, min_share: float = 0.01) -> DataFrame:
+    """Every key holding at least ``min_share`` of its table, for four table and key pairs."""
     return profile.hot_keys_exact(_key_pairs(spark, source), min_share)
 
 
 def sampled_hot_keys(spark: SparkSession, source: str, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
+    """The ten most frequent keys of a 10% sample, for four table and key pairs."""
     return profile.sampled_hot_keys(_key_pairs(spark, source), fraction, 10, seed)
 
 
@@ -438,6 +484,7 @@ def column_stats(spark: SparkSession, source: str, database: str = RAW_DATABASE)
 
 
 def column_stats_approx(spark: SparkSession, source: str) -> DataFrame:
+    """The column profile of the shop tables with sketched distinct counts."""
     return profile.column_stats(_tables(spark, source), exact=False)
 
 

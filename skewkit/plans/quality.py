@@ -55,6 +55,7 @@ def amount_quality(df: DataFrame, table_name: str, columns: list[str]) -> DataFr
 
 
 def amount_quality_report(course: DataFrame, cart: DataFrame, pay: DataFrame) -> DataFrame:
+    """Amount quality of every amount column of the three shop tables."""
     tables = {"sale_courses": course, "course_shopping_cart": cart, "course_pay": pay}
     parts = []
     for name, df in tables.items():

@@ -113,10 +113,12 @@ def _credit_by(course: DataFrame, cart: DataFrame, attribute: str) -> DataFrame:
 
 
 def teacher_revenue(course: DataFrame, cart: DataFrame) -> DataFrame:
+    """Lines and amount per teacher; a line counts once per distinct teacher of its course."""
     return _credit_by(course, cart, "teacherid")
 
 
 def subject_sales(course: DataFrame, cart: DataFrame) -> DataFrame:
+    """Lines and amount per subject; a line counts once per distinct subject of its course."""
     return _credit_by(course, cart, "edusubjectid")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
+    """The session's table warehouse location."""
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
@@ -26,6 +27,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def unique_name(prefix: str) -> str:
+    """A fresh name with ``prefix``, for tables and folders a job owns."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
@@ -64,6 +66,7 @@ def replace_table(
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog holds ``name``."""
     return spark.catalog.tableExists(name)
 
 

@@ -106,6 +106,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The lines that fail a check, with the first failed rule."""
     return checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
@@ -249,11 +250,13 @@ def parse_pay_log_job(
 
 
 def pay_log_rejects_job(spark: SparkSession, source: str, target: str = "pay_log_quarantine") -> DataFrame:
+    """Store a delivery's rejected lines in the quarantine table and return them."""
     checked = validate_lines(Shop(spark, source).table(PAY_LOG))
     return quarantine(rejected_lines(checked), target)
 
 
 def scan_json_payments_job(spark: SparkSession, source: str) -> DataFrame:
+    """A delivery read as JSON with an inferred schema."""
     return scan_json(Shop(spark, source).table(PAY_LOG))
 
 

@@ -20,10 +20,12 @@ PAY_LOG = "pay_log_lines"
 
 
 def is_path(source: str) -> bool:
+    """Whether ``source`` names a folder rather than a catalog database."""
     return "/" in source or ":" in source
 
 
 def table_path(source: str, name: str) -> str:
+    """The dataset of ``name`` inside folder ``source``."""
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
