@@ -212,3 +212,27 @@ def test_join_keys_may_be_one_name_or_a_list(spark):
         assert bag(one.collect()) == bag(many.collect())
     salted = salted_join(fact, dim.drop("dt"), "k", "left", hot=[1], salts=4)
     assert bag(salted.collect()) == bag(fact.join(dim.drop("dt"), "k", "left").collect())
+
+
+def _formatted(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_filters_and_columns_reach_the_scan(spark):
+    from skewkit.plans import jobs
+
+    source = data_dir("sf0.001")
+    partition = _formatted(jobs.filter_partition(spark, source))
+    assert "EqualTo(dt,20190722)" in partition and "EqualTo(dn,webA)" in partition
+    outside = _formatted(jobs.filter_exclude_partition(spark, source))
+    assert "PushedFilters: [Or(" in outside
+    ranged = _formatted(jobs.filter_key_range(spark, source))
+    assert "GreaterThanOrEqual(orderid,odid-1000)" in ranged and "LessThanOrEqual(orderid,odid-1099)" in ranged
+    totals = _formatted(jobs.sales_by_course(spark, source))
+    assert "ReadSchema: struct<courseid:bigint,sellmoney:string>" in totals
