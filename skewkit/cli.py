@@ -12,6 +12,7 @@ JOBS = {
     "parse_pay_log": paylog.parse_pay_log_job,
     "pay_log_rejects": paylog.pay_log_rejects_job,
     "upsert_pay_delivery": paylog.upsert_pay_delivery_job,
+    "delivery_changes": paylog.delivery_changes_job,
     "scan_json_payments": paylog.scan_json_payments_job,
     "stream_cart_ingest": streaming.stream_cart_ingest,
     "stream_pay_log_ingest": streaming.stream_pay_log_ingest,

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewkit.functions.amounts import AMOUNT_TYPE, amount
+from skewkit.functions.amounts import AMOUNT_TYPE, amount, amount_sql
 from skewkit.functions.text import trim_ws
 from skewkit.operators.joins import measure
 from skewkit.session import conf_scope, replace_table, table_exists, unique_name
@@ -229,6 +229,32 @@ def _sql_literal(value: str | None) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def delivery_changes(pay: DataFrame, records: DataFrame) -> DataFrame:
+    """Per order named by a delivery: payments and amount paid before and after merging it.
+
+    The delivery's order ids are measured and shipped to the scan of the payment table,
+    so the table is read once and never shuffled.
+    """
+    orders = records.select("orderid").distinct()
+    shipped = F.broadcast(orders) if measure(orders).fits else orders.hint("merge")
+    before = (
+        pay.join(shipped, ["orderid"], "left_semi")
+        .groupBy("orderid")
+        .agg(F.count(F.lit(1)).alias("n_before"), F.sum(amount("paymoney")).alias("paid_before"))
+    )
+    after = records.groupBy("orderid").agg(
+        F.count(F.lit(1)).alias("n_after"), F.sum("paymoney").alias("paid_after")
+    )
+    both = after.join(before, ["orderid"], "left")
+    return both.select(
+        "orderid",
+        F.coalesce("n_before", F.lit(0)).alias("n_before"),
+        F.col("paid_before").cast("double").alias("paid_before"),
+        "n_after",
+        F.col("paid_after").cast("double").alias("paid_after"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs
 
@@ -260,6 +286,13 @@ def scan_json_payments_job(spark: SparkSession, source: str) -> DataFrame:
     return scan_json(Shop(spark, source).table(PAY_LOG))
 
 
+def delivery_changes_job(spark: SparkSession, source: str) -> DataFrame:
+    """What merging the source's payment delivery would change, order by order."""
+    shop = Shop(spark, source)
+    records, _ = parse_pay_log(shop.table(PAY_LOG))
+    return delivery_changes(shop.pay, records)
+
+
 def upsert_pay_delivery_job(
     spark: SparkSession,
     source: str,
@@ -338,3 +371,13 @@ SELECT * FROM course_pay WHERE orderid NOT IN (SELECT orderid FROM delivered)
 UNION ALL
 SELECT orderid, discount, CAST(paymoney AS VARCHAR) AS paymoney, createtime, dt, dn FROM delivered
 """
+
+DELIVERY_CHANGES_SQL = f"""
+WITH delivered AS ({PARSE_PAY_LOG_SQL}),
+     a AS (SELECT orderid, count(*) AS n_after, sum(paymoney) AS paid_after FROM delivered GROUP BY orderid),
+     b AS (SELECT orderid, count(*) AS n_before, sum({amount_sql('paymoney')}) AS paid_before
+           FROM course_pay WHERE orderid IN (SELECT orderid FROM delivered) GROUP BY orderid)
+SELECT a.orderid, coalesce(b.n_before, 0) AS n_before, CAST(b.paid_before AS DOUBLE) AS paid_before,
+       a.n_after, CAST(a.paid_after AS DOUBLE) AS paid_after
+FROM a LEFT JOIN b ON b.orderid = a.orderid
+"""
