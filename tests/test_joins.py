@@ -236,3 +236,11 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "GreaterThanOrEqual(orderid,odid-1000)" in ranged and "LessThanOrEqual(orderid,odid-1099)" in ranged
     totals = _formatted(jobs.sales_by_course(spark, source))
     assert "ReadSchema: struct<courseid:bigint,sellmoney:string>" in totals
+
+
+def test_hot_keys_by_share_skip_null_and_cold_keys(spark):
+    from skewkit.operators.aggregate import hot_keys
+
+    df = spark.createDataFrame([(1,)] * 30 + [(2,)] * 9 + [(None,)] * 50 + [(3,)] * 11, "k bigint")
+    assert sorted(hot_keys(df, "k", min_share=0.1)) == [1, 3]
+    assert hot_keys(df.limit(0), "k") == []
