@@ -53,8 +53,8 @@ class Benchmark:
         self.index = [self.block_index(block) for block in range(BLOCKS)]
 
     def weight(self, holders: int) -> int:
-        """The weight of a shingle that so many items hold: the fewer, the more, in thousandths."""
-        return round(1000 * (1 + log((len(self.items) + 1) / (holders + 1))))
+        """The weight of a shingle that so many items hold: the fewer, down to one, the more, in thousandths."""
+        return round(1000 * (1 + log(len(self.items) / max(1, holders))))
 
     def weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each shingle, and which of them the benchmark holds."""
