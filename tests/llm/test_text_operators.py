@@ -209,8 +209,9 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_benchmark_items_are_found_despite_small_edits(spark):
     item = " ".join([SENTENCES[0], SENTENCES[1], SENTENCES[2]])
-    edited = item.replace("stone", "iron")
-    texts = [f"{SENTENCES[3]} {item} {SENTENCES[3]}", f"{SENTENCES[3]} {edited}", item[: len(item) // 2], " ".join(SENTENCES[3:] * 5)]
+    # The first edit leaves 40 of 48 shingles in common; the second 39 of 49, just under 80 %.
+    edited, further = item.replace("slowly", "quickly"), item.replace("stone", "iron")
+    texts = [f"{SENTENCES[3]} {item} {SENTENCES[3]}", f"{SENTENCES[3]} {edited}", further, item[: len(item) // 2], " ".join(SENTENCES[3:] * 5)]
     benchmark = spark.createDataFrame([(5, item.upper()), (6, "exact words")], "item_id long, text string")
     found = decontaminate.contaminated(documents(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id, r.start) for r in found) == [(0, 5, 17), (1, 5, 17)]
