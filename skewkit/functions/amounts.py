@@ -5,7 +5,7 @@ The shop logs carry every amount as text, and the text is dirty: padded, missing
 the library: after trimming white space, an optional minus, digits, and an optional
 point followed by one or two digits.  Anything else is no amount (NULL).
 
-Valid amounts become ``DECIMAL(18,2)`` so that sums are exact whatever way they are
+Valid amounts become ``DECIMAL(38,2)`` so that sums are exact whatever way they are
 split (salted, partial, per partition); reports convert to ``DOUBLE`` only at the end.
 """
 
@@ -21,7 +21,7 @@ from skewkit.functions.text import trim_ws
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 # The same shape with the surrounding white space allowed, checked in one regex pass.
 PADDED_AMOUNT_PATTERN = r"(?U)^\s*-?[0-9]+(\.[0-9]{1,2})?\s*$"
-AMOUNT_TYPE = DecimalType(18, 2)
+AMOUNT_TYPE = DecimalType(38, 2)
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 
 def amount(col: Column | str) -> Column:
-    """Parse amount text to ``DECIMAL(18,2)``; NULL for NULL or malformed text.
+    """Parse amount text to ``DECIMAL(38,2)``; NULL for NULL or malformed text.
 
     One regex match validates the padded text; the cast itself skips ASCII padding, and
     only text padded with other white space (tabs aside: no-break, ideographic) is
@@ -50,20 +50,10 @@ def amount_status(col: Column | str) -> Column:
     )
 
 
-def total(col: Column | str) -> Column:
-    """Exact sum of already parsed amounts, as a double; NULL when no value is valid."""
-    return F.sum(_col(col)).cast("double")
-
-
-def sum_amount(col: Column | str) -> Column:
-    """Exact sum of amount text, as a double; NULL when no value is valid."""
-    return F.sum(amount(col)).cast("double")
-
-
 def amount_sql(column: str) -> str:
     """The amount rule as a DuckDB SQL expression, for expected-result queries run outside Spark."""
     trimmed = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"CASE WHEN regexp_full_match({trimmed}, '-?[0-9]+(\\.[0-9]{{1,2}})?') "
-        f"THEN TRY_CAST({trimmed} AS DECIMAL(18,2)) END"
+        f"THEN TRY_CAST({trimmed} AS DECIMAL(38,2)) END"
     )

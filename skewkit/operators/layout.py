@@ -6,15 +6,15 @@ the write itself and restored afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.functions.hashing import bucket_of, md5_prefix_hash
 from skewkit.operators.relational import partition_predicate
-from skewkit.session import conf_scope, table_exists
+from skewkit.session import conf_scope, replace_table, save_table, table_exists
 
 # Writers for the hot partition, and the columns whose hash picks one.
 HOT_PARTITION_SHARDS = 5
@@ -45,7 +45,7 @@ def ensure_partitioned_table(
 ) -> None:
     """Create ``target`` empty, with ``like``'s columns and partitioning, if it does not exist."""
     if not table_exists(spark, target):
-        like.limit(0).write.format("parquet").partitionBy(*partition_by).saveAsTable(target)
+        save_table(spark, like.limit(0).write.format("parquet").partitionBy(*partition_by), target)
 
 
 def partition_writers(
@@ -151,8 +151,7 @@ def compact(
     }
     with conf_scope(spark, settings):
         df = spark.table(source) if isinstance(source, str) else source
-        df.write.mode("overwrite").format("parquet").saveAsTable(target)
-    return spark.table(target)
+        return replace_table(df, target)
 
 
 def keep(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
@@ -216,13 +215,3 @@ def export_partitions(df: DataFrame, columns: Sequence[str], target_dir: str) ->
 
     written = selected.mapInArrow(write_partition, "n long")
     return int(written.agg(F.sum("n")).first()[0] or 0)
-
-
-def foreach_partition(df: DataFrame, callback: Callable) -> None:
-    """Pass each partition's rows to ``callback``; it must be safe to run twice."""
-    df.foreachPartition(callback)
-
-
-def sized_rebalance(df: DataFrame, *columns: str | Column) -> DataFrame:
-    """A size-aware rebalance before a write, by ``columns`` when given."""
-    return df.hint("rebalance", *columns) if columns else df.hint("rebalance")

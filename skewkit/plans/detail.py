@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skewkit.functions.salting import Hot
 from skewkit.operators.aggregate import hot_key_salts
 from skewkit.operators.joins import DEFAULT_BROADCAST_BYTES, join, salted_join
-from skewkit.session import conf_scope, replace_table, table_exists
+from skewkit.session import conf_scope, replace_table, table_exists, unique_name
 from skewkit.sources.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA
 from skewkit.sources.shop import Shop
 
@@ -102,12 +102,13 @@ def detail_by_course(
         matched = salted_join(lines, course, ["courseid"], "inner", hot=hot, salts=salts)
         carted = cart.select("courseid").where(F.col("courseid").isNotNull()).distinct()
         lonely = course.join(carted, ["courseid"], "left_anti")
-        with_cart = matched.unionByName(lonely, allowMissingColumns=True)
+        paid = matched.join(payments(pay, with_partition=False), ["orderid"], "left")
+        # These courses have no order: joined to payments, they would all meet in one task.
+        detail = paid.unionByName(lonely, allowMissingColumns=True)
     elif strategy == "auto":
-        with_cart = course.join(lines, ["courseid"], "left")
+        detail = course.join(lines, ["courseid"], "left").join(payments(pay, with_partition=False), ["orderid"], "left")
     else:
         raise ValueError(f"unknown strategy: {strategy}")
-    detail = with_cart.join(payments(pay, with_partition=False), ["orderid"], "left")
     return detail.select(*DETAIL_COLUMNS)
 
 
@@ -186,7 +187,7 @@ def detail_by_cart_adaptive_job(spark: SparkSession, source: str, target: str =
     """Shuffle-join the detail with oversized partitions split at run time, and
     insert-overwrite it into ``target`` (created empty first if it does not exist)."""
     if not table_exists(spark, target):
-        spark.createDataFrame([], DETAIL_SCHEMA).write.saveAsTable(target)
+        replace_table(spark.createDataFrame([], DETAIL_SCHEMA), target)
     shop = Shop(spark, source)
     detail = detail_by_cart(shop.course, shop.cart, shop.pay, strategy="merge")
     with conf_scope(spark, ADAPTIVE_SKEW_SETTINGS):
@@ -214,22 +215,20 @@ SIZED_FILE_BYTES = 20 * 1024 * 1024
 
 
 def write_sized_files(df: DataFrame, target: str, file_bytes: int = SIZED_FILE_BYTES) -> DataFrame:
-    """Write ``df`` as a table whose files hold about ``file_bytes`` of shuffled data each.
+    """Store ``df`` as a table in files of about ``file_bytes`` on disk each.
 
-    A ``rebalance`` hint adds one size-aware shuffle before the write; adaptive execution
-    then cuts or merges its partitions toward the advisory size.  ``parallelismFirst``
-    is off, or the target size would be ignored in favour of the default parallelism.
+    How far rows shrink on disk shows only once they are written, so the rows are stored
+    first and then rewritten in as many files as their measured bytes call for.
     """
     spark = df.sparkSession
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
-    }
-    with conf_scope(spark, settings):
-        df.hint("rebalance").write.mode("overwrite").format("parquet").saveAsTable(target)
-    return spark.table(target)
+    stage = unique_name("sized_stage")
+    staged = replace_table(df, stage)
+    try:
+        files = staged.select("_metadata.file_path", "_metadata.file_size").distinct()
+        total = files.agg(F.sum("file_size")).first()[0] or 0
+        return replace_table(staged.repartition(max(1, round(total / file_bytes))), target)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {stage}")
 
 
 def detail_by_course_sized_files_job(

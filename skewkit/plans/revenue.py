@@ -34,7 +34,7 @@ def sales_by_course(cart: DataFrame) -> DataFrame:
 
 def sales_by_course_salted(cart: DataFrame, salts: int = AGGREGATION_SALTS) -> DataFrame:
     """Total per (course, salt), then per course.  Keys keep their type; equal to the plain total."""
-    totals = salted_sum(cart, ["courseid"], amount("sellmoney"), salts=salts, name="totalsell")
+    totals = salted_sum(cart, ["courseid"], amount("sellmoney"), salts=salts, name="totalsell", hash_columns=["orderid"])
     return totals.select("courseid", _as_double("totalsell").alias("totalsell"))
 
 
@@ -42,7 +42,7 @@ def sales_by_course_auto_salted(cart: DataFrame, rows_per_task: int | None = Non
     """Salt only the courses with more lines than one task should take, each over as many
     salts as its lines need; equal to the plain total."""
     hot = hot_key_salts(cart, "courseid", rows_per_task)
-    salt = F.pmod(fast_hash(*cart.columns), salt_count("courseid", hot, 1))
+    salt = F.pmod(fast_hash("orderid"), salt_count("courseid", hot, 1))
     salt = F.when(is_hot("courseid", hot_key_list(hot)), salt).otherwise(F.lit(0))
     partial = (
         cart.select("courseid", salt.alias("__salt"), amount("sellmoney").alias("__v"))
@@ -52,21 +52,12 @@ def sales_by_course_auto_salted(cart: DataFrame, rows_per_task: int | None = Non
     return partial.groupBy("courseid").agg(F.sum("__part").cast("double").alias("totalsell"))
 
 
-# Salted total in SQL: salt, sum per salted key, unsalt, sum per key, in nested derived tables.
+# Salted total in SQL.  The inner table sums each salted key; the outer one takes the salts off.
 SALTED_SALES_SQL = """
-SELECT CAST(course_key AS BIGINT) AS courseid, CAST(SUM(part) AS DOUBLE) AS totalsell
-FROM (
-  SELECT {unsalt}(salted_key) AS course_key, part
-  FROM (
-    SELECT salted_key, SUM(amount) AS part
-    FROM (
-      SELECT {salt}(CAST(courseid AS STRING), row_hash, {salts}) AS salted_key, amount
-      FROM {cart}
-    ) salted
-    GROUP BY salted_key
-  ) partial
-) unsalted
-GROUP BY course_key
+WITH lines AS (SELECT {salt}(CAST(courseid AS STRING), row_hash, {salts}) AS spread_key, amount FROM {cart})
+SELECT CAST({unsalt}(spread_key) AS BIGINT) AS courseid, CAST(SUM(subtotal) AS DOUBLE) AS totalsell
+FROM (SELECT spread_key, SUM(amount) AS subtotal FROM lines GROUP BY spread_key)
+GROUP BY {unsalt}(spread_key)
 """
 
 
@@ -77,7 +68,7 @@ def sales_by_course_sql_salted(cart: DataFrame, salts: int = AGGREGATION_SALTS)
     view = unique_name("cart_amounts")
     cart.select(
         "courseid",
-        fast_hash(*cart.columns).alias("row_hash"),
+        fast_hash("orderid").alias("row_hash"),
         amount("sellmoney").alias("amount"),
     ).createOrReplaceTempView(view)
     return spark.sql(SALTED_SALES_SQL.format(salt=salt_fn, unsalt=unsalt_fn, salts=salts, cart=view))

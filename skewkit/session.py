@@ -6,7 +6,8 @@ import contextlib
 import uuid
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -51,6 +52,23 @@ def conf_scope(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(k, v)
 
 
+def save_table(spark: SparkSession, writer: DataFrameWriter, name: str) -> DataFrame:
+    """Store what ``writer`` holds as the catalog table ``name`` and return the table.
+
+    Where the table's usual folder is taken by files that the catalog does not know, as
+    after a session without a lasting catalog, they are left alone and the table gets a
+    fresh folder in the warehouse.
+    """
+    try:
+        writer.saveAsTable(name)
+    except PySparkException as taken:
+        if taken.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        folder = f"{warehouse_dir(spark).rstrip('/')}/{unique_name(name.replace('.', '_'))}"
+        writer.option("path", folder).saveAsTable(name)
+    return spark.table(name)
+
+
 def replace_table(
     df: DataFrame,
     name: str,
@@ -61,8 +79,7 @@ def replace_table(
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    return save_table(df.sparkSession, writer, name)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

@@ -21,18 +21,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewkit.functions.amounts import AMOUNT_TYPE, amount, amount_sql
+from skewkit.functions.amounts import amount, amount_sql
 from skewkit.functions.text import trim_ws
 from skewkit.operators.joins import measure
 from skewkit.session import conf_scope, replace_table, table_exists, unique_name
 from skewkit.sources.shop import PAY_LOG, Shop
 
+#: Type of a parsed payment's amount; a larger one is rejected.
+PAYMENT_TYPE = "decimal(18,2)"
 PAYMENT_FIELDS = ("orderid", "discount", "paymoney", "createtime", "dt", "dn")
 RECORD_COLUMNS = ("line_id", *PAYMENT_FIELDS)
 REJECT_COLUMNS = ("line_id", "source_file", "value", "reason")
 
 ORDERID_PATTERN = r"\Aodid-[0-9]+\z"
 DT_PATTERN = r"\A[0-9]{8}\z"
+#: A field may be repeated in an object; its last value counts.  Read when a parse is planned.
+REPEATED_FIELDS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+#: A number that is the value of a field.
+BARE_NUMBER = r'(?<=[^\\]"\s{0,20}:\s{0,20})(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
 NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -66,17 +72,14 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     dt = _text_field(d, "dt")
 
     money_kind = _kind(d, "paymoney")
-    from_text = amount(F.variant_get(d, "$[0].paymoney", "string"))
-    as_number = F.try_variant_get(d, "$[0].paymoney", "decimal(38,10)")
-    from_number = F.when(as_number == F.round(as_number, 2), as_number.try_cast(AMOUNT_TYPE))
-    paymoney = (
-        F.when(money_kind == "STRING", from_text).when(money_kind.rlike(NUMBER_KINDS), from_number)
-    )
+    # A number's digits are kept whole, so more than two decimal places always show.
+    stated = F.when((money_kind == "STRING") | money_kind.rlike(NUMBER_KINDS), F.variant_get(d, "$[0].paymoney", "string"))
+    paymoney = amount(stated).try_cast(PAYMENT_TYPE)
 
+    with conf_scope(lines.sparkSession, REPEATED_FIELDS):
+        parsed = lines.withColumn("__text", text).withColumn("__doc", doc)
     checked = (
-        lines.withColumn("__text", text)
-        .withColumn("__doc", doc)
-        .withColumn("orderid", orderid)
+        parsed.withColumn("orderid", orderid)
         .withColumn("dt", dt)
         .withColumn("paymoney", paymoney)
         .withColumn(
@@ -133,7 +136,8 @@ def json_objects(lines: DataFrame) -> DataFrame:
     text = trim_ws(F.col("value"))
     doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     is_object = text.startswith("{") & doc.isNotNull() & F.variant_get(doc, "$[1]", "variant").isNull()
-    return lines.select("line_id", text.alias("json")).where(F.coalesce(is_object, F.lit(False)))
+    with conf_scope(lines.sparkSession, REPEATED_FIELDS):
+        return lines.select("line_id", text.alias("json")).where(F.coalesce(is_object, F.lit(False)))
 
 
 def scan_json(lines: DataFrame) -> DataFrame:
@@ -148,8 +152,12 @@ def scan_json(lines: DataFrame) -> DataFrame:
         r["k"] for r in objects.select(F.explode(F.json_object_keys("json")).alias("k")).distinct().collect()
     )
     schema = ", ".join(f"`{n}` string" for n in names) or "`_empty` string"
-    parsed = objects.select("line_id", F.from_json("json", schema).alias("r"))
-    return parsed.select("line_id", *[F.col("r").getField(n).alias(n) for n in names])
+    # The reader rewrites numbers (12.50 as 12.5), so they are read as quoted text; objects
+    # and lists are taken as they are.
+    quoted = F.regexp_replace("json", BARE_NUMBER, '"$1"')
+    parsed = objects.select("line_id", F.from_json("json", schema).alias("r"), F.from_json(quoted, schema).alias("q"))
+    value = lambda n: F.when(F.col("r")[n].rlike(r"^[\[{]"), F.col("r")[n]).otherwise(F.col("q")[n])
+    return parsed.select("line_id", *[value(n).alias(n) for n in names])
 
 
 # ---------------------------------------------------------------------------------------
@@ -203,8 +211,7 @@ def upsert_payments(spark: SparkSession, target: str, records: DataFrame) -> Dat
     # A managed table in the warehouse: dropping it afterwards removes exactly its files.
     stage = unique_name(f"{target.replace('.', '_')}_stage")
     try:
-        content.write.mode("overwrite").format("parquet").saveAsTable(stage)
-        staged = spark.table(stage)
+        staged = replace_table(content, stage)
         with conf_scope(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             staged.write.insertInto(target, overwrite=True)
         # A partition whose rows were all replaced by rows elsewhere is dropped outright.
@@ -214,8 +221,9 @@ def upsert_payments(spark: SparkSession, target: str, records: DataFrame) -> Dat
                 f"{k} = {_sql_literal(row[k])}" for k in ("dt", "dn")
             )
             spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({spec})")
-    finally:
+        # Only now: after a failed overwrite the staged table may hold the only copy.
         spark.sql(f"DROP TABLE IF EXISTS {stage}")
+    finally:
         touched.unpersist()
         if kept_records:
             records.unpersist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from shop_checks import data_dir
 from skewkit.__main__ import main
 from skewkit.cli import JOBS
 

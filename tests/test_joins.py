@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import bag, data_dir
+from shop_checks import bag, data_dir
 from skewkit.operators.joins import measure, replicate_rows, salted_join
 from skewkit.operators.joins import join as strategy_join
 from skewkit.plans.detail import detail_by_cart, detail_by_course

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from conftest import bag, data_dir
+from shop_checks import bag, data_dir
 from skewkit.operators.layout import compact, export_partitions, write_partitions
 from skewkit.plans.detail import detail_by_course, write_sized_files
 from skewkit.sources.ingest import ingest_bucketed_facts

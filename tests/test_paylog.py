@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import bag, data_dir
+from shop_checks import bag, data_dir
 from skewkit.sources.paylog import (
     parse_pay_log,
     payment_rows,

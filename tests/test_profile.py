@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import math
 
-from conftest import bag, data_dir
+from shop_checks import bag, data_dir
 from skewkit.plans import jobs
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import bag, data_dir
+from shop_checks import bag, data_dir
 from skewkit.sources.ingest import ingest_shop_tables
 from skewkit.sources.schemas import PAY_SCHEMA
 from skewkit.sources.shop import Shop, read_json_lines

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import bag, data_dir
+from shop_checks import bag, data_dir
 from skewkit.sources.shop import Shop
 from skewkit.streaming.ingest import stream_cart_ingest
 
