@@ -50,12 +50,12 @@ def train_profiles(labelled: DataFrame, size: int = 400, max_documents: int = 20
     """A profile per language from ``labelled`` (doc_id, text, lang).
 
     About ``max_documents`` documents of each language are used, chosen by a hash of their id;
-    a language with fewer is used whole.  Only the finished profiles reach the caller: one list
-    of ``size`` groups per language.
+    a language with fewer is used whole.  One share and one finished profile of ``size`` groups per
+    language are all that leaves the tasks.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     share = labelled.groupBy("lang").agg((F.lit(float(max_documents)) / F.count("*")).alias("share"))
-    chosen = labelled.join(share, "lang").where(uniform("doc_id") < F.col("share"))
+    chosen = labelled.join(F.broadcast(share), "lang").where(uniform("doc_id") < F.col("share"))
 
     def counted(batches):
         for batch in batches:

@@ -179,15 +179,17 @@ def test_packing_keeps_every_token_once(spark):
         assert end <= 64 and end & (end - 1) == 0
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize(("bases", "copies", "edits"), [(25, 12, 3), (2, 400, 7)])
+def test_near_duplicates_match_brute_force(spark, bases, copies, edits):
+    """Many small groups, and crowds whose members differ by about as much as a link allows."""
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in range(500)]
     texts = []
-    for _ in range(25):
+    for _ in range(bases):
         base = list(rng.choice(words, rng.integers(2, 120)))
-        for _ in range(int(rng.integers(1, 12))):
+        for _ in range(int(rng.integers(copies // 2, copies))):
             copy = list(base)
-            for at in rng.integers(0, len(copy), rng.integers(0, 3)):
+            for at in rng.integers(0, len(copy), rng.integers(0, edits)):
                 copy[at] = str(rng.choice(words))
             texts.append(" ".join(copy))
     sets = [set(near_dup.shingle_set(t, 3).tolist()) for t in texts]
