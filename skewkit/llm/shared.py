@@ -34,6 +34,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished rounds.
+
+    It does so once the driver's JVM has collected the plans that made them, which a long loop of
+    small jobs may not bring about before the disks are full.
+    """
+    spark.sparkContext._jvm.java.lang.System.gc()
+
+
 def uniform(*keys: Column) -> Column:
     """A number in (0, 1) that depends on ``keys`` alone, so retried tasks agree."""
     return (F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
