@@ -60,14 +60,16 @@ def character_kinds() -> np.ndarray:
     return np.fromiter((0 if c.isspace() else 1 if c.isalnum() or c == "_" else 2 for c in map(chr, range(sys.maxunicode + 1))), dtype=np.int8)
 
 
-def hash_tokens(text: str | None) -> np.ndarray:
-    """A hash of each run of letters and digits and of each run of symbols, in lower case."""
+def hash_tokens(text: str | None, most: int | None = None) -> np.ndarray:
+    """A hash of each run of letters and digits and of each run of symbols, in lower case; of its first ``most`` characters if given."""
     codes = code_points((text or "").lower())
     kinds = np.zeros(len(codes) + 2, dtype=np.int8)
     kinds[1:-1] = character_kinds()[codes]
     edges = np.flatnonzero(np.diff(kinds))
     within = kinds[edges + 1] > 0
     starts, ends = edges[within], np.append(edges[1:], len(codes))[within] if len(edges) else edges
+    if most:
+        ends = np.minimum(ends, starts + most)
     return hash_runs(codes.astype(np.uint64), starts, ends)
 
 

@@ -136,6 +136,25 @@ def test_resampling_draws_k_and_prefers_good_text(spark):
     assert all(r.kept == (r.doc_id < 200) for r in found)
 
 
+def test_few_toxic_words_and_short_junk_are_enough_to_drop_a_document(spark):
+    rng = np.random.default_rng(5)
+    # Insults and junk made up for this test.
+    insults, texts, labels = ["blockhead", "nitwit", "numskull", "dunce"], [], []
+    for i in range(600):
+        words = " ".join(rng.choice(SENTENCES, 40 if i % 2 else 2)).split()
+        toxic, junk = i % 6 == 0, i % 6 == 1
+        if toxic:
+            for insult in rng.choice(insults, 3, replace=False):
+                words.insert(int(rng.integers(len(words))), str(insult))
+        texts.append(" | ".join(rng.permutation(words)[: 6 if i % 4 == 1 else 60]) if junk else " ".join(words))
+        labels.append((i, int(not junk), int(toxic)))
+    learnt = spark.createDataFrame(labels[:400], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in importance.weigh_documents(documents(spark, texts), learnt).where("kept").collect()}
+    for own, least, most in ((0, 0, 0.05), (1, 0, 0.05), (2, 0.95, 1), (3, 0.95, 1)):
+        unseen = [i for i in range(400, 600) if i % 6 == own]
+        assert least <= sum(i in kept for i in unseen) / len(unseen) <= most
+
+
 @pytest.mark.parametrize("k", [0, 1, 17, 500, 999, 1000, 2000])
 def test_kth_largest(spark, k):
     values = [((i * 7919) % 1000) // 3 / 7 for i in range(1000)]
