@@ -3,7 +3,9 @@
 Every paragraph earns points for its length and its commas and passes them on to its ancestors,
 less with each step up.  An element's points count only as far as its text is not links.  The
 best container is kept, together with those of its siblings that score well or read like text.
-Navigation, forms, notices, adverts, comments and other furniture never take part.
+Navigation, forms, notices, adverts, comments and other furniture never take part.  A name such as
+"with-sidebar" may also stand on a wrapper around the main text, so what only a class, id or role
+marks is judged when the whole page is known.
 """
 
 from __future__ import annotations
@@ -51,6 +53,10 @@ class Element:
     parent: Element | None
     hidden: bool = False
     link: bool = False
+    #: The nearest element, itself included, that its names mark as furniture.
+    mark: Element | None = None
+    #: The nearest article or main element, itself included.
+    article: Element | None = None
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -63,22 +69,63 @@ class Element:
             yield at
             at = at.parent
 
+    def marks(self) -> Iterator[Element]:
+        """The marked elements around this one, nearest first."""
+        mark = self.mark
+        while mark is not None:
+            yield mark
+            mark = mark.parent.mark
+
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
 def is_furniture(tag: str, attributes: list[tuple[str, str | None]], inside_article: bool) -> bool:
-    """Whether an element is page furniture by its tag, class, id, role or hidden state."""
+    """Whether an element is page furniture by its tag or hidden state."""
     if tag in FURNITURE or tag == "header" and not inside_article:
         return True
     if tag in ("html", "body", "main", "article"):
         return False
-    for name, value in attributes:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and value and not MARKS.isdisjoint(p.lower() for p in NAME_PARTS.findall(value)):
-            return True
-    return False
+    return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attributes)
+
+
+def is_marked(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's class, id or role has a word that marks furniture."""
+    if tag in ("html", "body", "main", "article"):
+        return False
+    return any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(p.lower() for p in NAME_PARTS.findall(value)) for name, value in attributes)
+
+
+def text_points(text: str) -> float:
+    """What a block of text is worth."""
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def spared_wrappers(blocks: list[tuple[Element, str, int]]) -> set[Element | None]:
+    """The marked elements that are no furniture but hold the main text; None stands for no mark.
+
+    Two of three must hold: the element has an article or main element, it has most of the page's
+    points outside links, and no article or main element beside it has text of its own.
+    """
+    points: dict[Element, float] = {}
+    wrappers: set[Element] = set()
+    articles: dict[Element | None, set[Element]] = {None: set()}
+    total = 0.0
+    for owner, text, linked in blocks:
+        worth = text_points(text) * (1 - linked / len(text))
+        total += worth
+        for mark in owner.marks():
+            points[mark] = points.get(mark, 0.0) + worth
+        if owner.article:
+            articles.setdefault(owner.mark, set()).add(owner.article)
+            wrappers.update(owner.article.marks())
+    spared: set[Element | None] = {None}
+    known = set(articles[None])
+    for mark in sorted(points, key=lambda e: (-points[e], sum(1 for _ in e.up()))):
+        if mark.parent.mark in spared and (mark in wrappers) + (2 * points[mark] > total) + known.issubset(mark.up()) >= 2:
+            spared.add(mark)
+            known |= articles.get(mark, set())
+    return spared
 
 
 class Page(HTMLParser):
@@ -89,24 +136,31 @@ class Page(HTMLParser):
         self.root = self.at = Element("", None)
         self.depth = 0
         self.open: dict[str, int] = {}
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
         self.owner = self.root
         self.feed(html)
         self.close()
         self.end_block()
+        if any(owner.mark for owner, _, _ in self.blocks):
+            spared = spared_wrappers(self.blocks)
+            self.blocks = [b for b in self.blocks if b[0].mark in spared]
+        self.score_elements()
+
+    def score_elements(self) -> None:
+        for owner, text, linked in self.blocks:
+            points = text_points(text)
+            for level, element in enumerate(owner.up()):
+                element.chars += len(text)
+                element.link_chars += linked
+                if level < 5:
+                    element.points += points / max(1, 2 * level - 2) if level else 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.owner, text))
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            for level, element in enumerate(self.owner.up()):
-                element.chars += len(text)
-                element.link_chars += min(self.linked, len(text))
-                if points and level < 5:
-                    element.points += points / max(1, 2 * level - 2) if level else 0
+            self.blocks.append((self.owner, text, min(self.linked, len(text))))
         self.text.clear()
         self.linked = 0
 
@@ -124,8 +178,14 @@ class Page(HTMLParser):
             for other in ENDS.get(tag, ()):
                 if self.at.tag == other:
                     self.leave(other)
-        hidden = self.at.hidden or is_furniture(tag, attributes, bool(self.open.get("article") or self.open.get("main")))
-        element = Element(tag, self.at, hidden, self.at.link or tag == "a")
+        marked = is_marked(tag, attributes)
+        # What stands inside a line of text wraps no article.
+        hidden = self.at.hidden or is_furniture(tag, attributes, self.at.article is not None) or marked and tag in INLINE
+        element = Element(tag, self.at, hidden, self.at.link or tag == "a", self.at.mark, self.at.article)
+        if marked and not hidden:
+            element.mark = element
+        if tag in ("article", "main"):
+            element.article = element
         if tag not in INLINE:
             self.at.children.append(element)
         self.at = element
@@ -161,7 +221,7 @@ def main_text(html: str | None) -> str:
     page = Page(html or "")
     if not page.blocks:
         return ""
-    candidates = dict.fromkeys(e for owner, _ in page.blocks for e in owner.up() if e.tag not in ("p", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"))
+    candidates = dict.fromkeys(e for owner, _, _ in page.blocks for e in owner.up() if e.tag not in ("p", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"))
     best = max(candidates, key=Element.score)
     best = next((e for e in reversed(list(best.up())) if e.tag in ("article", "main")), best)
     kept = {best}
@@ -170,7 +230,7 @@ def main_text(html: str | None) -> str:
             links = other.link_chars / other.chars if other.chars else 1.0
             if other.score() >= max(10.0, best.score() / 5) or other.tag == "p" and other.chars > 80 and links < 0.25:
                 kept.add(other)
-    return "\n".join(text for owner, text in page.blocks if not kept.isdisjoint(owner.up()))
+    return "\n".join(text for owner, text, _ in page.blocks if not kept.isdisjoint(owner.up()))
 
 
 def extract_text(html: Column | str) -> Column:

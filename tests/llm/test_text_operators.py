@@ -72,6 +72,26 @@ def test_main_text_leaves_out_furniture():
     assert html_text.main_text("just text, no tags") == "just text, no tags"
 
 
+@pytest.mark.parametrize("name", ['class="content with-sidebar"', 'class="elementor-widget-container"', 'id="page-header-wrap"'])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_survives_marked_wrappers(name, tag):
+    body = "".join(f"<p>{s}.</p>" for s in SENTENCES)
+    rest = '<div class="sidebar"><p>Other news, in short.</p></div><div id="comments"><p>Nice text, thanks.</p></div>'
+    for page in (f"<div {name}><{tag}>{body}</{tag}>{rest}</div>", f"<main><div {name}><div {name}><{tag}>{body}</{tag}></div>{rest}</div></main>"):
+        assert html_text.main_text(page).split("\n") == [s + "." for s in SENTENCES]
+
+
+def test_main_text_keeps_a_heading_and_the_marked_body_below_it():
+    body = "".join(f"<p>{s}.</p>" for s in SENTENCES)
+    page = f'<article><h1>Title</h1><div class="elementor-widget-container">{body}</div></article>'
+    assert html_text.main_text(page).split("\n") == ["Title", *[s + "." for s in SENTENCES]]
+
+
+def test_main_text_leaves_out_comments_longer_than_the_article():
+    comments = "".join(f"<p>{s}.</p>" for s in SENTENCES * 3)
+    assert html_text.main_text(f'<main><article><p>{SENTENCES[0]}</p></article><div id="comments">{comments}</div></main>') == SENTENCES[0]
+
+
 def test_main_text_without_an_article_prefers_text_over_links():
     links = "".join(f"<p><a href=/{i}>A rather long link text, number {i}</a></p>" for i in range(20))
     body = "".join(f"<p>{s}, {s}.</p>" for s in SENTENCES)
