@@ -2,7 +2,9 @@
 
 Every paragraph earns points for its length and its commas and passes them on to its ancestors,
 less with each step up.  An element's points count only as far as its text is not links.  The
-best container is kept, together with those of its siblings that score well or read like text.
+best container is kept, or the article around it together with those of its siblings that score
+well or read like text.  On a page without an article element the text may be spread over many
+sections, so all that is neither furniture nor mostly links is kept.
 Navigation, forms, notices, adverts, comments and other furniture never take part.  A name such as
 "with-sidebar" may also stand on a wrapper around the main text, so what only a class, id or role
 marks is judged when the whole page is known.
@@ -216,6 +218,13 @@ class Page(HTMLParser):
             self.linked += len(data)
 
 
+def text_around(best: Element, blocks: list[tuple[Element, str, int]]) -> list[str]:
+    """The blocks of ``best`` and of all that stands beside it or its ancestors and is not mostly links."""
+    path = set(best.up())
+    kept = {best} | {e for parent in path - {best} for e in parent.children if e not in path and 2 * e.link_chars < e.chars}
+    return [text for owner, text, linked in blocks if not kept.isdisjoint(owner.up()) or owner in path and 2 * linked < len(text)]
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty if it has none."""
     page = Page(html or "")
@@ -223,7 +232,10 @@ def main_text(html: str | None) -> str:
         return ""
     candidates = dict.fromkeys(e for owner, _, _ in page.blocks for e in owner.up() if e.tag not in ("p", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"))
     best = max(candidates, key=Element.score)
-    best = next((e for e in reversed(list(best.up())) if e.tag in ("article", "main")), best)
+    article = next((e for e in reversed(list(best.up())) if e.tag in ("article", "main")), None)
+    if article is None:
+        return "\n".join(text_around(best, page.blocks))
+    best = article
     kept = {best}
     if best.parent is not None:
         for other in best.parent.children:

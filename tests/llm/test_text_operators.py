@@ -98,6 +98,14 @@ def test_main_text_without_an_article_prefers_text_over_links():
     assert html_text.main_text(f"<div>{links}</div><section>{body}</section>").count("\n") == len(SENTENCES) - 1
 
 
+def test_main_text_without_an_article_keeps_every_section():
+    links = "".join(f"<li><a href=/{i}>Another page, number {i}</a></li>" for i in range(9))
+    parts = ["<h1>Title</h1>", f"<section><h2>One</h2><p>{SENTENCES[0]}</p><p>{SENTENCES[1]}</p></section>", "<h2>Two</h2>", f"<div><div><p>{SENTENCES[2]}</p></div></div>", "<section><p>The end.</p></section>"]
+    expected = ["Title", "One", SENTENCES[0], SENTENCES[1], "Two", SENTENCES[2], "The end."]
+    for page in ("".join(parts), "".join(f"<div>{p}</div>" for p in parts)):
+        assert html_text.main_text(f"<body><div><ul>{links}</ul></div><div>{page}</div><footer>Us</footer></body>").split("\n") == expected
+
+
 def brute_repeats(texts: list[tuple[int, bytes]], length: int) -> list[tuple]:
     first: dict[bytes, int] = {}
     for i, t in texts:
