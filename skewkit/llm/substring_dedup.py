@@ -3,6 +3,8 @@
 A rolling hash cuts the corpus into overlapping phrases: the least hash of the short strings
 inside a window of ``length`` bytes is its trigger, and neighbouring windows with one trigger
 form a phrase.  Every window lies whole in one phrase, and equal windows have equal triggers.
+Strings that are common in the corpus are triggers only of windows that have no other, or else all
+text around a common string would meet in one place.
 
 The corpus is then a parse (which phrase stands where) over a dictionary of distinct phrases,
 so repeated text is kept once.  The dictionary is dealt out by trigger, and each part sorts the
@@ -23,20 +25,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.llm.hashing import STIR
-from skewkit.llm.shared import read
+from skewkit.llm.shared import read, uniform
 
 TRIGGER = 8
 #: Bytes of text in a group of documents; a part of the dictionary has about three times as many.
 GROUP_BYTES = 6 << 20
+#: Bytes of text, about, in which common strings are counted; a miscount changes the size of groups only.
+SAMPLE_BYTES = 4 << 20
+#: Leading bits of a string's hash by which it counts as common.
+COMMON_BITS = 22
 DICTIONARY = "shard long, part long, sizes binary, owners binary, n_bytes long, phrases binary"
 REPEATS = "part long, shard long, repeats binary, n long"
 CLEANED = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
-def triggers(data: np.ndarray, length: int) -> np.ndarray:
-    """For each window of ``length`` bytes, the least hash of the strings of TRIGGER bytes inside it."""
+def hash_strings(data: np.ndarray) -> np.ndarray:
+    """A hash of the TRIGGER bytes from each place on."""
     strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, TRIGGER)).view("<u8")[:, 0]
-    least = (strings * STIR >> np.uint64(32)).astype(np.uint32)
+    return (strings * STIR >> np.uint64(32)).astype(np.uint32)
+
+
+def common_strings(docs: DataFrame, total: int, most: float) -> np.ndarray | None:
+    """Which leading bits of hashes have more than ``most`` strings in ``docs`` of ``total`` bytes; None if none have."""
+    share = min(1.0, SAMPLE_BYTES / max(1, total))
+    sample = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull() & (uniform("doc_id", F.lit("sample")) < share))
+
+    def counted(batches):
+        for batch in batches:
+            data = np.frombuffer(b"\n".join(batch["text"].to_pylist()), dtype=np.uint8)
+            if len(data) >= TRIGGER:
+                found, n = np.unique(hash_strings(data) >> np.uint32(32 - COMMON_BITS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], names=["bits", "n"])
+
+    counts = sample.select(F.encode("text", "UTF-8").alias("text")).mapInArrow(counted, "bits long, n long")
+    found = counts.groupBy("bits").agg(F.sum("n").alias("n")).where(F.col("n") > most * share).toPandas()["bits"]
+    if not len(found):
+        return None
+    common = np.zeros(1 << COMMON_BITS, dtype=bool)
+    common[found] = True
+    return common
+
+
+def triggers(data: np.ndarray, length: int, common: np.ndarray | None = None) -> np.ndarray:
+    """For each window of ``length`` bytes, the least hash of the strings of TRIGGER bytes inside it, common ones last."""
+    least = hash_strings(data)
+    if common is not None:
+        least = least >> np.uint32(1) | common[least >> np.uint32(32 - COMMON_BITS)].astype(np.uint32) << np.uint32(31)
     width, goal = 1, length - TRIGGER + 1
     while width < goal:
         step = min(width, goal - width)
@@ -60,7 +94,7 @@ class Parse:
     shards: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes], length: int, shards: int) -> Parse:
+    def of(cls, texts: list[bytes], length: int, shards: int, common: np.ndarray | None = None) -> Parse:
         """Parse ``texts``, which stand in the order of their ids.  Each phrase's ``first`` is its first use."""
         joined = b"".join(texts)
         data = np.frombuffer(joined, dtype=np.uint8)
@@ -68,7 +102,7 @@ class Parse:
         none = np.zeros(0, dtype=np.int64)
         if len(data) < length:
             return cls(data, edges, none, none, none, none, [], none, none)
-        least = triggers(data, length)
+        least = triggers(data, length, common)
         whole = np.ones(len(least), dtype=bool)
         for edge in edges[1:-1].tolist():
             whole[max(0, edge - length + 1) : edge] = False
@@ -92,13 +126,19 @@ def equal_windows(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
     Sorts the suffixes eight bytes at a time and drops those that have no equal so far.
     """
     words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    classes = np.zeros(len(at), dtype=np.int64)
+    classes = None
     for offset in [*range(0, length - 8, 8), length - 8]:
         keys = np.ascontiguousarray(words[at + offset]).view(">u8")[:, 0].astype(np.uint64)
-        order = np.lexsort((keys, classes)) if offset else np.argsort(keys)
-        at, keys, classes = at[order], keys[order], classes[order]
+        order = np.argsort(keys) if classes is None else np.lexsort((keys, classes))
+        # One array after another, as each may be several times as large as the text.
+        at = at[order]
+        keys = keys[order]
         new = np.ones(len(at) + 1, dtype=bool)
-        new[1:-1] = (keys[1:] != keys[:-1]) | (classes[1:] != classes[:-1])
+        new[1:-1] = keys[1:] != keys[:-1]
+        if classes is not None:
+            classes = classes[order]
+            new[1:-1] |= classes[1:] != classes[:-1]
+        del order, keys
         twin = ~(new[:-1] & new[1:])
         at, classes = at[twin], np.cumsum(new[:-1])[twin]
     return at, classes
@@ -158,12 +198,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, group_bytes: int = GROUP_B
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, shards = 1 + total // group_bytes, 1 + total // group_bytes
+    # A string is in as many windows as it has places there; those of one string may fill a quarter of a group.
+    common = docs.sparkSession.sparkContext.broadcast(common_strings(docs, total, group_bytes / 4 / (length - TRIGGER + 1)) if shards > 1 else None)
     part = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(parts))
     grouped = docs.select(part.alias("part"), "doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
 
     def parsed(table: pa.Table) -> tuple[pa.Table, np.ndarray, Parse]:
         table = table.filter(table["doc_id"].is_valid()).sort_by("doc_id")
-        return table, table["doc_id"].to_numpy(), Parse.of(table["text"].to_pylist(), length, shards)
+        return table, table["doc_id"].to_numpy(), Parse.of(table["text"].to_pylist(), length, shards, common.value)
 
     def dictionary(table: pa.Table) -> pa.Table:
         number = table["part"][0].as_py()

@@ -132,6 +132,22 @@ def test_repeated_strings_match_brute_force(spark, group_bytes):
     assert sorted(got, key=str) == sorted(brute_repeats([(i, t.encode()) for i, t in texts], 50), key=str)
 
 
+def test_text_around_a_common_string_is_dealt_out(spark):
+    rng = np.random.default_rng(2)
+    # The common string has the least hash of many, so that it would be the trigger of every window around it.
+    common = min((f"<{i:06}>" for i in range(100_000)), key=lambda t: substring_dedup.hash_strings(np.frombuffer(t.encode(), dtype=np.uint8))[0])
+    texts = ["".join(rng.choice(list("abcdefghijklmnop"), 40)) + common + "".join(rng.choice(list("abcdefghijklmnop"), 40)) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    total = sum(map(len, texts))
+    known = substring_dedup.common_strings(docs, total, total / 20 / 43)
+    shares = []
+    for strings in (None, known):
+        parse = substring_dedup.Parse.of([t.encode() for t in texts], 50, 20, strings)
+        sizes = np.bincount(parse.shards, weights=[len(p) for p in parse.phrases], minlength=20)
+        shares.append(sizes.max() / sizes.sum())
+    assert shares[0] > 0.5 and shares[1] < 0.1
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://WWW.Example.com/en/1", "http://a.example.com/en/1?x=1", "http://example.com/fr#y", "http://b.net/es/", "http://com", "no address", None, "x://h?/net/es/"]
     found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
