@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ LEAST_PERIODS, LEAST_WORDS = 4, 6
 #: Documents of more characters are dealt out in parts that start so many words apart, or more for long periods.
 LONG_TEXT, PART_WORDS = 2_000_000, 200_000
 ROWS_AT_ONCE = 500
-FRAGMENTS = "doc_id long, text_hash long, period long, start long, end long"
-PARTS = "doc_id long, text_hash long, half long, first long, step long, words binary"
+#: A fragment of a run, or a part of a document still to be searched, with the hashes of its words.
+FRAGMENTS = "doc_id long, text_hash long, period long, start long, end long, words binary"
+NAMES = [c.split()[0] for c in FRAGMENTS.split(", ")]
 RUN = "struct<start:bigint,period:bigint,length:bigint>"
 
 
@@ -120,51 +122,65 @@ def hash_text(text: str | None) -> np.ndarray:
     return hash_runs(codes, *word_spans(codes))
 
 
-def fragment_rows(doc_ids: pa.Array, hashes: pa.Array, found: np.ndarray) -> pa.RecordBatch:
-    """Rows of FRAGMENTS from their keys and (period, start, end)."""
-    return pa.RecordBatch.from_arrays([doc_ids, hashes, *map(pa.array, found.T)], names=["doc_id", "text_hash", "period", "start", "end"])
-
-
-def solve_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments of the runs of whole documents, many searched at once."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            texts = [hash_text(t) for t in part["text"].to_pylist()]
-            starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-            # a number of its own after each document keeps runs from reaching into the next
-            words = np.concatenate([x for i, t in enumerate(texts) for x in (t, np.array([i], dtype=np.uint64))])
-            found = np.array([f for half in octaves(max(map(len, texts))) for f in solve_octave(words, half)], dtype=np.int64).reshape(-1, 3)
-            row = np.searchsorted(starts, found[:, 1], side="right") - 1
-            found[:, 1:] -= starts[row][:, None]
-            yield fragment_rows(part["doc_id"].take(pa.array(row)), part["text_hash"].take(pa.array(row)), found)
-
-
-def cut_texts(batches: Iterator[pa.RecordBatch], part_words: int) -> Iterator[pa.RecordBatch]:
-    """Very long documents in parts, octave by octave, with the words that the tiles at their edges need."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            keys = [batch[c].slice(row, 1) for c in ("doc_id", "text_hash")]
-            words = hash_text(batch["text"][row].as_py())
-            for half in octaves(len(words)):
-                step = max(1, part_words // (8 * half)) * 8 * half
-                for first in range(0, len(words), step):
-                    part = words[max(0, first - 2 * half) : first + step + 6 * half].tobytes()
-                    columns = [*keys, *(pa.array([x]) for x in (half, first, step, part))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "half", "first", "step", "words"])
-
-
-def solve_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments of the runs in the parts that ``cut_texts`` made."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            half, first, step = (batch[c][row].as_py() for c in ("half", "first", "step"))
-            words = np.frombuffer(batch["words"][row].as_py(), dtype=np.uint64)
-            begin = min(first, 2 * half)
-            found = np.array(solve_octave(words, half, begin, begin + step), dtype=np.int64).reshape(-1, 3)
-            found[:, 1:] += first - begin
-            same = pa.array(np.full(len(found), row))
-            yield fragment_rows(batch["doc_id"].take(same), batch["text_hash"].take(same), found)
+def fragment_rows(batch: pa.RecordBatch, row: np.ndarray, found: np.ndarray, words: list[bytes] | None = None) -> pa.RecordBatch:
+    """``found`` (period, start, end) with the ids of the ``batch`` rows it comes from."""
+    keys = [batch[c].take(pa.array(row)) for c in ("doc_id", "text_hash")]
+    return pa.RecordBatch.from_arrays([*keys, *map(pa.array, found.T), pa.array(words or [None] * len(found), pa.binary())], names=NAMES)
+
+
+def solve_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Fragments of the runs of whole documents, all searched at once."""
+    texts = [hash_text(t) for t in batch["text"].to_pylist()]
+    starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    # a number of its own after each document keeps runs from reaching into the next
+    words = np.concatenate([x for i, t in enumerate(texts) for x in (t, np.array([i], dtype=np.uint64))])
+    found = np.array([f for half in octaves(max(map(len, texts))) for f in solve_octave(words, half)], dtype=np.int64).reshape(-1, 3)
+    row = np.searchsorted(starts, found[:, 1], side="right") - 1
+    found[:, 1:] -= starts[row][:, None]
+    return fragment_rows(batch, row, found)
+
+
+def cut_text(batch: pa.RecordBatch, part_words: int) -> Iterator[pa.RecordBatch]:
+    """One very long document in parts, octave by octave, with the words that the tiles at their edges need.
+
+    A part has the octave's shortest period and the first and last place of its tiles.
+    """
+    words = hash_text(batch["text"][0].as_py())
+    for half in octaves(len(words)):
+        step = max(1, part_words // (8 * half)) * 8 * half
+        for first in range(0, len(words), step):
+            part = words[max(0, first - 2 * half) : first + step + 6 * half].tobytes()
+            yield fragment_rows(batch, np.zeros(1, dtype=np.int64), np.array([[half, first, first + step]]), [part])
+
+
+def solve_part(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Fragments of the runs in one part that ``cut_text`` made."""
+    half, first, last = (batch[c][0].as_py() for c in ("period", "start", "end"))
+    begin = min(first, 2 * half)
+    found = np.array(solve_octave(np.frombuffer(batch["words"][0].as_py(), dtype=np.uint64), half, begin, begin + last - first), dtype=np.int64).reshape(-1, 3)
+    found[:, 1:] += first - begin
+    return fragment_rows(batch, np.zeros(len(found), dtype=np.int64), found)
+
+
+def find_fragments(docs: DataFrame, long_text: int, part_words: int) -> DataFrame:
+    """Fragments of all runs of ``docs`` (doc_id, text_hash, text)."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            long = pc.fill_null(pc.greater(pc.utf8_length(batch["text"]), long_text), False)
+            short = batch.filter(pc.invert(long))
+            for at in range(0, short.num_rows, ROWS_AT_ONCE):
+                yield solve_texts(short.slice(at, ROWS_AT_ONCE))
+            for row in np.flatnonzero(long.to_numpy(zero_copy_only=False)).tolist():
+                yield from cut_text(batch.slice(row, 1), part_words)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["words"].is_null())
+            for row in np.flatnonzero(batch["words"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+                yield solve_part(batch.slice(row, 1))
+
+    return docs.mapInArrow(search, FRAGMENTS).repartition("doc_id", "period", "start").mapInArrow(finish, FRAGMENTS).drop("words")
 
 
 def stitch(fragments: DataFrame) -> DataFrame:
@@ -186,10 +202,7 @@ def find_runs(docs: DataFrame, long_text: int = LONG_TEXT, part_words: int = PAR
     texts have none, and repeated rows give their runs once.  Documents of more than ``long_text``
     characters are shared out among tasks in parts of about ``part_words`` words.
     """
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    long = F.coalesce(F.length("text") > long_text, F.lit(False))
-    parts = keyed.where(long).mapInArrow(lambda batches: cut_texts(batches, part_words), PARTS).repartition("doc_id", "half", "first")
-    return stitch(keyed.where(~long).mapInArrow(solve_texts, FRAGMENTS).union(parts.mapInArrow(solve_parts, FRAGMENTS)))
+    return stitch(find_fragments(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), long_text, part_words))
 
 
 def with_runs(docs: DataFrame) -> DataFrame:
