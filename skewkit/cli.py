@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from skewkit.plans import detail, jobs
+from skewkit.plans import detail, jobs, orders, pricing, refresh
 from skewkit.sources import ingest, paylog
 from skewkit.streaming import ingest as streaming
+from skewkit.streaming import totals
 
 JOBS = {
     "ingest_shop_tables": ingest.ingest_shop_tables,
@@ -26,6 +27,12 @@ JOBS = {
     "detail_by_course_skew_split": detail.detail_by_course_skew_split_job,
     "detail_by_course_sized_files": detail.detail_by_course_sized_files_job,
     "detail_bucketed": detail.detail_bucketed_job,
+    "refresh_detail_after_delivery": refresh.refresh_detail_after_delivery,
+    "compare_detail_tables": detail.compare_detail_tables_job,
+    "stream_hourly_sales": totals.stream_hourly_sales,
+    "price_at_sale": pricing.price_at_sale_job,
+    "courses_bought_together": orders.courses_bought_together_job,
+    "payment_delay": orders.payment_delay_job,
     "rewrite_cart_partitions": jobs.rewrite_cart_partitions,
     "cache_and_export_orderids": jobs.cache_and_export_orderids,
     "read_shop_table": jobs.read_shop_table,

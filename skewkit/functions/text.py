@@ -18,3 +18,10 @@ def as_text(col: Column | str) -> Column:
     """A value as text: numbers in decimal form, strings unchanged."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("string")
+
+
+def log_time(col: Column | str) -> Column:
+    """A log's ``yyyy-MM-dd HH:mm:ss`` text as a time without a zone; NULL unless it is a
+    real time written exactly so."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), c.try_cast("timestamp_ntz"))

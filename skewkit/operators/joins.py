@@ -2,7 +2,7 @@
 
 * ``auto``      -- a plain join; Catalyst and adaptive execution pick the strategy.
 * ``broadcast`` -- ship the dimension to every task, but only after measuring it;
-                   beyond the bound the join falls back to a shuffle join.
+                   beyond the bound the fact's hot keys are counted and salted.
 * ``merge``     -- shuffle both sides and sort-merge; nothing is shipped whole.
 * salted        -- spread the fact rows of hot keys over ``salts`` groups and replicate
                    only the hot dimension rows, so no task receives a whole hot key.
@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from skewkit.functions.hashing import fast_hash
 from skewkit.functions.salting import Hot, hot_key_list, is_hot, salt_count
+from skewkit.operators.aggregate import hot_key_salts
 
 # Largest dimension shipped whole to every task, measured as rows in memory.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -51,6 +52,8 @@ def row_bytes(df: DataFrame) -> Column:
         size = size + F.lit(FIELD_BYTES)
         if isinstance(f.dataType, (StringType, BinaryType)):
             size = size + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            size = size + F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0))
     return size
 
 
@@ -76,7 +79,11 @@ def join(
     limit_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Equi-join on column names (one name or a list) with a chosen strategy; NULL keys
-    never match."""
+    never match.
+
+    ``broadcast`` ships ``right`` to every task if it is measured to fit.  Otherwise rows
+    of ``left`` whose first key is hot are spread by salts, as many as their counts call for.
+    """
     on = [on] if isinstance(on, str) else list(on)
     if strategy == "auto":
         return left.join(right, on, how)
@@ -87,6 +94,8 @@ def join(
     if strategy == "broadcast":
         if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and measure(right, limit_bytes).fits:
             return left.join(F.broadcast(right), on, how)
+        if how in ("inner", "left", "left_outer") and (hot := hot_key_salts(left, on[0])):
+            return salted_join(left, right, on, how, hot=hot)
         return left.join(right.hint("merge"), on, how)
     raise ValueError(f"unknown join strategy: {strategy}")
 

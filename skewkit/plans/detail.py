@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skewkit.functions.salting import Hot
 from skewkit.operators.aggregate import hot_key_salts
+from skewkit.operators.compare import row_differences
 from skewkit.operators.joins import DEFAULT_BROADCAST_BYTES, join, salted_join
 from skewkit.session import conf_scope, replace_table, table_exists, unique_name
 from skewkit.sources.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA
@@ -288,3 +289,23 @@ def detail_bucketed_job(
     pay = spark.table(f"{database}.course_pay_cluster")
     course = Shop(spark, source).course
     return replace_table(detail_bucketed(course, cart, pay), target)
+
+
+def compare_detail_tables(spark: SparkSession, a: str, b: str) -> DataFrame:
+    """The rows that the stored tables ``a`` and ``b`` do not hold equally often."""
+    return row_differences(spark.table(a), spark.table(b))
+
+
+def compare_detail_tables_job(spark: SparkSession, source: str, a: str = "sale_course_detail", b: str = "sale_course_detail_2") -> DataFrame:
+    """Store the cart-preserving and the bucketed detail of a source, then compare them."""
+    detail_by_cart_job(spark, source, target=a)
+    detail_bucketed_job(spark, source, target=b)
+    return compare_detail_tables(spark, a, b)
+
+
+COMPARE_DETAIL_TABLES_SQL = f"""
+WITH a AS ({DETAIL_BY_CART_SQL}), b AS ({DETAIL_BUCKETED_SQL})
+SELECT * EXCLUDE (in_a), count_if(in_a) AS n_a, count_if(NOT in_a) AS n_b
+FROM (SELECT *, true AS in_a FROM a UNION ALL SELECT *, false AS in_a FROM b)
+GROUP BY ALL HAVING count_if(in_a) <> count_if(NOT in_a)
+"""
