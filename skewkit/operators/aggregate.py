@@ -78,6 +78,20 @@ def hot_key_salts(df: DataFrame, key: str, rows_per_task: int | None = None) ->
     return {r[key]: int(r["salts"]) for r in salt_plan(df, key, rows_per_task).collect()}
 
 
+def join_key_salts(left: DataFrame, right: DataFrame, key: str, rows_per_task: int | None = None) -> dict:
+    """Each key whose equi-join emits more rows than one task should take, with its salts.
+
+    As ``hot_key_salts``, but sized by the rows that leave the join, so a key that is common on
+    both sides is spread by the product of its counts.
+    """
+    emitted = key_counts(left, key, "l").join(key_counts(right, key, "r"), [key]).select(key, (F.col("l") * F.col("r")).alias("n"))
+    if rows_per_task is None:
+        parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_task = max(1, math.ceil((emitted.agg(F.sum("n")).first()[0] or 0) / parts))
+    heavy = emitted.where(F.col("n") > rows_per_task).collect()
+    return {r[key]: math.ceil(r["n"] / rows_per_task) for r in heavy}
+
+
 def salted_sum(
     df: DataFrame,
     keys: str | Sequence[str],

@@ -6,11 +6,15 @@ the write itself and restored afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark import StorageLevel
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skewkit.functions.hashing import bucket_of, md5_prefix_hash
 from skewkit.operators.relational import partition_predicate
@@ -175,43 +179,50 @@ def keep(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> D
     return df.persist(level)
 
 
-def export_partitions(df: DataFrame, columns: Sequence[str], target_dir: str) -> int:
-    """Hand each partition's rows of ``columns`` to a writer that stores them as one
-    Parquet file named after the partition; returns the number of rows written.
+def hand_out_partitions(df: DataFrame, columns: Sequence[str], send: Callable[[int, Iterator[pa.RecordBatch]], None]) -> int:
+    """Call ``send(partition, batches)`` once for each partition of ``df``, in the task that holds it.
 
-    Rows travel as Arrow batches and are written batch by batch, so a task holds one
-    batch at a time.  Each file is written under a temporary name and renamed, so a
-    retried or speculative task replaces the file rather than adding a second one.
-    The writer captures only plain values, so executors need nothing but pyarrow.
+    ``batches`` gives the partition's rows of ``columns`` as Arrow record batches, one in
+    memory at a time.  Returns the number of rows handed out.  Spark repeats a failed task,
+    and may run a slow one twice, so ``send`` must bear seeing a partition again, for
+    instance by writing under the partition's number.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
 
-    selected = df.select(*columns)
-    arrow_schema = to_arrow_schema(selected.schema)
-    root_uri = target_dir
+    def hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            nonlocal rows
+            for batch in batches:
+                rows += batch.num_rows
+                yield batch
+
+        left = counted()
+        send(TaskContext.get().partitionId(), left)
+        for _ in left:  # what ``send`` did not take
+            pass
+        yield pa.RecordBatch.from_pydict({"n": [rows]})
+
+    return int(df.select(*columns).mapInArrow(hand_out, "n long").agg(F.sum("n")).first()[0] or 0)
+
 
-    def write_partition(batches):
-        import os as _os
+def export_partitions(df: DataFrame, columns: Sequence[str], target_dir: str) -> int:
+    """Store each partition's rows of ``columns`` as one Parquet file named after the
+    partition; returns the number of rows written.
 
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-        from pyspark import TaskContext
+    Each file is written under a temporary name and renamed, so a retried or speculative
+    task replaces the file rather than adding a second one.
+    """
+    schema = to_arrow_schema(df.select(*columns).schema)
 
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        attempt = ctx.taskAttemptId() if ctx else _os.getpid()
-        fs, root = pafs.FileSystem.from_uri(root_uri)
+    def write(partition: int, batches: Iterator[pa.RecordBatch]) -> None:
+        fs, root = pafs.FileSystem.from_uri(target_dir)
         fs.create_dir(root, recursive=True)
-        name = f"part-{part:05d}.parquet"
-        tmp = f"{root}/.{name}.{attempt}.tmp"
-        rows = 0
-        with pq.ParquetWriter(tmp, arrow_schema, filesystem=fs) as writer:
+        name = f"part-{partition:05d}.parquet"
+        unfinished = f"{root}/.{name}.{TaskContext.get().taskAttemptId()}.tmp"
+        with pq.ParquetWriter(unfinished, schema, filesystem=fs) as writer:
             for batch in batches:
                 writer.write_batch(batch)
-                rows += batch.num_rows
-        fs.move(tmp, f"{root}/{name}")
-        yield pa.RecordBatch.from_pydict({"n": [rows]})
+        fs.move(unfinished, f"{root}/{name}")
 
-    written = selected.mapInArrow(write_partition, "n long")
-    return int(written.agg(F.sum("n")).first()[0] or 0)
+    return hand_out_partitions(df, columns, write)

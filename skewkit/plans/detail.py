@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.functions.salting import Hot
-from skewkit.operators.aggregate import hot_key_salts
+from skewkit.operators.aggregate import hot_key_salts, join_key_salts
 from skewkit.operators.compare import row_differences
 from skewkit.operators.joins import DEFAULT_BROADCAST_BYTES, join, salted_join
 from skewkit.session import conf_scope, replace_table, table_exists, unique_name
@@ -99,7 +99,7 @@ def detail_by_course(
     lines = cart_lines(cart, with_partition=False)
     if strategy == "skew_split":
         if hot is None:
-            hot = hot_key_salts(cart, "courseid")
+            hot = join_key_salts(cart, course, "courseid")
         matched = salted_join(lines, course, ["courseid"], "inner", hot=hot, salts=salts)
         carted = cart.select("courseid").where(F.col("courseid").isNotNull()).distinct()
         lonely = course.join(carted, ["courseid"], "left_anti")

@@ -8,6 +8,8 @@ returns a DataFrame.  Jobs that store a result write it to the catalog table nam
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -509,6 +511,16 @@ def rewrite_cart_partitions(spark: SparkSession, source: str, target: str = "dyn
     return stored.join(written, same, "left_semi")
 
 
+def send_orderids(cart: DataFrame, send: Callable, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> int:
+    """Keep the cart for reuse, hand each partition's order ids to ``send(partition, batches)``
+    and release the cart; returns how many ids were sent."""
+    cart = layout.keep(cart, level)
+    try:
+        return layout.hand_out_partitions(cart, ["orderid"], send)
+    finally:
+        cart.unpersist()
+
+
 def cache_and_export_orderids(
     spark: SparkSession,
     source: str,

@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shop_checks import bag, data_dir
+from skewkit.operators.aggregate import join_key_salts
 from skewkit.operators.joins import measure, replicate_rows, salted_join
 from skewkit.operators.joins import join as strategy_join
 from skewkit.plans.detail import detail_by_cart, detail_by_course
+from skewkit.session import conf_scope
 from skewkit.sources.shop import Shop
 
 FACT = "k bigint, dt string, v string"
@@ -244,3 +247,21 @@ def test_hot_keys_by_share_skip_null_and_cold_keys(spark):
     df = spark.createDataFrame([(1,)] * 30 + [(2,)] * 9 + [(None,)] * 50 + [(3,)] * 11, "k bigint")
     assert sorted(hot_keys(df, "k", min_share=0.1)) == [1, 3]
     assert hot_keys(df.limit(0), "k") == []
+
+
+def test_a_hot_key_is_spread_beyond_the_broadcast_bound(spark):
+    fact = spark.range(8_000).select(F.when(F.col("id") % 4 > 0, 101).otherwise(F.col("id")).alias("courseid"), F.col("id").alias("line"))
+    dim = spark.range(0, 8_000).select(F.col("id").alias("courseid"), F.lit("x").alias("name"))
+    with conf_scope(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = strategy_join(fact, dim, ["courseid"], "left", strategy="broadcast", limit_bytes=1)
+        tasks = joined.where("courseid = 101").select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+        assert joined.where("name IS NOT NULL").count() == 8_000
+    assert len(tasks) > 2
+    assert max(t["count"] for t in tasks) < 6_000 / 2
+
+
+def test_salts_follow_the_rows_that_a_join_emits(spark):
+    left = spark.createDataFrame([(1,)] * 10 + [(2,)] * 10 + [(None,)] * 50, "k long")
+    right = spark.createDataFrame([(1,)] * 10 + [(2,)] + [(3,)] * 90, "k long")
+    assert join_key_salts(left, right, "k", rows_per_task=20) == {1: 5}
+    assert join_key_salts(left.limit(0), right, "k") == {}

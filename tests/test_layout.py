@@ -9,8 +9,9 @@ import re
 from pyspark.sql import functions as F
 
 from shop_checks import bag, data_dir
-from skewkit.operators.layout import compact, export_partitions, write_partitions
+from skewkit.operators.layout import compact, export_partitions, hand_out_partitions, write_partitions
 from skewkit.plans.detail import detail_by_course, write_sized_files
+from skewkit.plans.jobs import send_orderids
 from skewkit.sources.ingest import ingest_bucketed_facts
 from skewkit.sources.shop import Shop
 
@@ -68,6 +69,23 @@ def test_export_is_safe_to_repeat(spark, scratch):
     assert bag(back.collect()) == bag(cart.select("orderid").collect())
 
 
+def test_partitions_are_handed_to_a_callback(spark, scratch):
+    cart = Shop(spark, data_dir("sf0.001")).cart.repartition(3)
+    folder = os.path.join(scratch, "sent")
+    os.makedirs(folder)
+
+    def send(partition, batches):
+        with open(os.path.join(folder, str(partition)), "w") as out:
+            for batch in batches:
+                out.writelines(f"{i}\n" for i in batch["orderid"].to_pylist())
+
+    assert send_orderids(cart, send) == cart.count()
+    sent = [line.strip() for name in os.listdir(folder) for line in open(os.path.join(folder, name))]
+    assert sorted(os.listdir(folder)) == ["0", "1", "2"]
+    assert sorted(sent) == sorted(r.orderid for r in cart.select("orderid").collect())
+    assert hand_out_partitions(cart, ["orderid"], lambda partition, batches: None) == len(sent)
+
+
 def test_bucketed_tables_join_without_exchange(spark):
     ingest_bucketed_facts(spark, data_dir("sf0.001"), database="bucket_test")
     cart = spark.table("bucket_test.course_shopping_cart_cluster")
