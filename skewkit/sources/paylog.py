@@ -18,6 +18,9 @@ Checks, in order, on the line trimmed of white space:
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +40,6 @@ ORDERID_PATTERN = r"\Aodid-[0-9]+\z"
 DT_PATTERN = r"\A[0-9]{8}\z"
 #: A field may be repeated in an object; its last value counts.  Read when a parse is planned.
 REPEATED_FIELDS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-#: A number that is the value of a field.
-BARE_NUMBER = r'(?<=[^\\]"\s{0,20}:\s{0,20})(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
 NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -140,24 +141,44 @@ def json_objects(lines: DataFrame) -> DataFrame:
         return lines.select("line_id", text.alias("json")).where(F.coalesce(is_object, F.lit(False)))
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def as_written(value: object) -> str:
+    """A JSON value as text, its numbers unchanged."""
+    if isinstance(value, Number):
+        return value
+    if isinstance(value, dict):
+        return "{" + ", ".join(f"{json.dumps(k)}: {as_written(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(map(as_written, value)) + "]"
+    return json.dumps(value)
+
+
+def object_fields(line: str) -> list[tuple[str, str | None]]:
+    """The fields of a JSON object: a string as its content, anything else as written; NULL for null."""
+    known = json.loads(line, parse_int=Number, parse_float=Number, strict=False)
+    text = lambda v: v if v is None or isinstance(v, str) else as_written(v)
+    # half a surrogate pair, which only an escape can write, has no place in a column
+    return [tuple(x and x.encode("utf-8", "replace").decode() for x in (k, text(v))) for k, v in known.items()]
+
+
 def scan_json(lines: DataFrame) -> DataFrame:
     """Read JSON lines with an inferred schema: one text column per field name seen.
 
     Field names are gathered with a distributed distinct (their number is bounded by
-    the log's format, not by its size); values are read as text -- a JSON string as its
-    content, a number as written.
+    the log's format, not by its size) and told apart by case; values are read as text --
+    a JSON string as its content, a number as written.
     """
-    objects = json_objects(lines)
-    names = sorted(
-        r["k"] for r in objects.select(F.explode(F.json_object_keys("json")).alias("k")).distinct().collect()
-    )
-    schema = ", ".join(f"`{n}` string" for n in names) or "`_empty` string"
-    # The reader rewrites numbers (12.50 as 12.5), so they are read as quoted text; objects
-    # and lists are taken as they are.
-    quoted = F.regexp_replace("json", BARE_NUMBER, '"$1"')
-    parsed = objects.select("line_id", F.from_json("json", schema).alias("r"), F.from_json(quoted, schema).alias("q"))
-    value = lambda n: F.when(F.col("r")[n].rlike(r"^[\[{]"), F.col("r")[n]).otherwise(F.col("q")[n])
-    return parsed.select("line_id", *[value(n).alias(n) for n in names])
+
+    @F.arrow_udf("map<string,string>")
+    def fields(objects: pa.Array) -> pa.Array:
+        return pa.array([object_fields(o) for o in objects.to_pylist()], pa.map_(pa.string(), pa.string()))
+
+    read = json_objects(lines).select("line_id", fields("json").alias("fields"))
+    names = sorted(r["k"] for r in read.select(F.explode(F.map_keys("fields")).alias("k")).distinct().collect())
+    return read.select("line_id", *[F.try_element_at("fields", F.lit(n)).alias(n) for n in names])
 
 
 # ---------------------------------------------------------------------------------------

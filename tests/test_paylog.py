@@ -88,6 +88,25 @@ def test_scan_json_matches_python_json(spark, folder):
     assert bag(got.collect()) == bag(expected)
 
 
+def test_scan_json_keeps_numbers_and_names_as_written(spark):
+    # Made-up lines: long blanks, a name that ends in a backslash, names that differ in case, nested values.
+    lines = [
+        (1, "f", '{"paymoney":' + " " * 25 + '12.50, "dn": "webA", "DN": 1.0E+2}'),
+        (2, "f", '{"a\\\\": 12.50, "memo": "say \\"x\\": 7.10,", "dn": null}'),
+        (3, "f", '{"memo": {"n": [1.50, "é", true]}, "dn": false, "dn": 10000000000000000000000.0}'),
+        (4, "f", '{"memo": "\\ud800"}'),
+        (5, "f", '[1.50]'),
+    ]
+    found = scan_json(spark.createDataFrame(lines, PAY_LOG_SCHEMA))
+    assert found.columns == ["line_id", "DN", "a\\", "dn", "memo", "paymoney"]
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "1.0E+2", None, "webA", None, "12.50"),
+        (2, None, "12.50", None, 'say "x": 7.10,', None),
+        (3, None, None, "10000000000000000000000.0", '{"n": [1.50, "\\u00e9", true]}', None),
+        (4, None, None, None, "?", None),
+    ]
+
+
 def test_upsert_replaces_orders_and_is_idempotent(spark):
     pay = spark.createDataFrame(
         [("odid-1", "0", "5.00", "t", "20190722", "webA"), ("odid-1", "0", "6.00", "t", "20190723", None),
