@@ -33,6 +33,8 @@ JOBS = {
     "price_at_sale": pricing.price_at_sale_job,
     "courses_bought_together": orders.courses_bought_together_job,
     "payment_delay": orders.payment_delay_job,
+    "match_orphan_payments": orders.match_orphan_payments_job,
+    "top_lines_per_course": orders.top_lines_per_course_job,
     "rewrite_cart_partitions": jobs.rewrite_cart_partitions,
     "cache_and_export_orderids": jobs.cache_and_export_orderids,
     "read_shop_table": jobs.read_shop_table,

@@ -1,10 +1,11 @@
-"""Reports over whole orders: courses bought together, and the time until payment."""
+"""Reports over orders: courses bought together, time until payment, orders of stray payments, largest discounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skewkit.functions.amounts import amount, amount_sql
 from skewkit.functions.text import log_time
 from skewkit.sources.shop import Shop
 
@@ -12,6 +13,9 @@ from skewkit.sources.shop import Shop
 BLOCK_COURSES = 200
 #: Delays are totalled per stretch of so many seconds before single ones are looked at.
 STRETCH_SECONDS = 3600
+#: A stray payment belongs to an order created at most so many seconds away.
+MATCH_SECONDS = 600
+TOP_LINES = 10
 
 
 def course_pairs_in_orders(bought: DataFrame, block: int = BLOCK_COURSES) -> DataFrame:
@@ -69,6 +73,42 @@ def payment_delay(cart: DataFrame, pay: DataFrame) -> DataFrame:
     return days.join(found, ["day"], "left").select("day", "n_orders", "n_paid", "median_seconds", "p95_seconds")
 
 
+def match_orphan_payments(cart: DataFrame, pay: DataFrame, within: int = MATCH_SECONDS) -> DataFrame:
+    """Each payment whose order has no cart line, with the unpaid line nearest in time that has its amount.
+
+    Lines are totalled per amount and second, and meet the distinct amounts and seconds of the
+    payments in stretches of ``within`` seconds and their neighbours.  So the pairs in a
+    stretch are bounded by its seconds, however many lines and payments share a price.
+    """
+    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', at)")
+    timed = lambda df, money: df.withColumn("amount", amount(money)).withColumn("at", log_time("createtime")).withColumn("second", second).drop("at")
+    orphans = timed(pay.join(cart.select("orderid").distinct(), ["orderid"], "left_anti"), "paymoney")
+    unpaid = timed(cart.join(pay.select("orderid").distinct(), ["orderid"], "left_anti"), "sellmoney").where("amount IS NOT NULL AND second IS NOT NULL")
+    lines = unpaid.groupBy("amount", F.col("second").alias("line_second")).agg(F.count("*").alias("n"), F.min("orderid").alias("line_orderid"))
+    lines = lines.withColumn("stretch", F.floor(F.col("line_second") / within))
+
+    asked = orphans.select("amount", "second").where("amount IS NOT NULL AND second IS NOT NULL").distinct()
+    stretch = F.floor(F.col("second") / within)
+    near = asked.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))).join(lines, ["amount", "stretch"])
+    gap = F.abs(F.col("line_second") - F.col("second"))
+    found = near.where(gap <= within).groupBy("amount", "second").agg(F.sum("n").alias("n_lines"), F.min(F.struct(gap.alias("gap"), "line_orderid")).alias("best"))
+    return orphans.join(found, ["amount", "second"], "left").select(
+        *pay.columns, F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.col("best.line_orderid").alias("match_orderid"), F.col("best.gap").alias("gap_seconds")
+    )
+
+
+def top_lines_per_course(cart: DataFrame, k: int = TOP_LINES) -> DataFrame:
+    """The ``k`` distinct lines of each course with the largest discounts; ties by the other columns.
+
+    Each task passes on ``k`` lines of a course at most, so a hot course never meets whole.
+    """
+    ties = [F.asc_nulls_last(c) for c in ("orderid", "createtime", "sellmoney", "discount", "coursename", "dt", "dn")]
+    order = Window.partitionBy("courseid").orderBy(F.desc("amount"), *ties)
+    lines = cart.distinct().withColumn("amount", amount("discount")).where("amount IS NOT NULL")
+    ranked = lines.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return ranked.select("courseid", "position", "orderid", "coursename", "discount", "sellmoney", "createtime", "dt", "dn")
+
+
 def courses_bought_together_job(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of courses in the source's orders."""
     return courses_bought_together(Shop(spark, source).cart)
@@ -80,6 +120,17 @@ def payment_delay_job(spark: SparkSession, source: str) -> DataFrame:
     return payment_delay(shop.cart, shop.pay)
 
 
+def match_orphan_payments_job(spark: SparkSession, source: str) -> DataFrame:
+    """Unpaid orders that the source's stray payments may belong to."""
+    shop = Shop(spark, source)
+    return match_orphan_payments(shop.cart, shop.pay)
+
+
+def top_lines_per_course_job(spark: SparkSession, source: str) -> DataFrame:
+    """The most discounted lines of the source's courses."""
+    return top_lines_per_course(Shop(spark, source).cart)
+
+
 COURSES_BOUGHT_TOGETHER_SQL = """
 WITH bought AS (SELECT DISTINCT orderid, courseid FROM course_shopping_cart WHERE courseid IS NOT NULL),
      counts AS (SELECT courseid, count(*) AS n FROM bought GROUP BY courseid),
@@ -103,3 +154,25 @@ SELECT day, count(*) AS n_orders, count(delay) AS n_paid,
        quantile_disc(delay, 0.5) AS median_seconds, quantile_disc(delay, 0.95) AS p95_seconds
 FROM o GROUP BY day
 """
+
+MATCH_ORPHAN_PAYMENTS_SQL = rf"""
+WITH o AS (SELECT row_number() OVER () AS payment, *, {amount_sql('paymoney')} AS amount,
+             CASE WHEN regexp_full_match(createtime, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d') THEN try_strptime(createtime, '%Y-%m-%d %H:%M:%S') END AS at
+           FROM course_pay WHERE orderid NOT IN (SELECT orderid FROM course_shopping_cart)),
+     u AS (SELECT orderid, {amount_sql('sellmoney')} AS amount,
+             CASE WHEN regexp_full_match(createtime, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d') THEN try_strptime(createtime, '%Y-%m-%d %H:%M:%S') END AS at
+           FROM course_shopping_cart WHERE orderid NOT IN (SELECT orderid FROM course_pay)),
+     m AS (SELECT payment, u.orderid, abs(date_diff('second', o.at, u.at)) AS gap FROM o JOIN u ON u.amount = o.amount
+           WHERE abs(date_diff('second', o.at, u.at)) <= 600),
+     b AS (SELECT payment, count(*) AS n_lines, min({{'gap': gap, 'orderid': orderid}}) AS best FROM m GROUP BY payment)
+SELECT o.orderid, discount, paymoney, createtime, dt, dn, coalesce(n_lines, 0) AS n_lines,
+       best.orderid AS match_orderid, best.gap AS gap_seconds
+FROM o LEFT JOIN b ON b.payment = o.payment
+"""
+
+TOP_LINES_PER_COURSE_SQL = f"""
+SELECT courseid, row_number() OVER (PARTITION BY courseid ORDER BY {amount_sql('discount')} DESC, orderid NULLS LAST, createtime NULLS LAST,
+         sellmoney NULLS LAST, discount NULLS LAST, coursename NULLS LAST, dt NULLS LAST, dn NULLS LAST) AS position,
+       orderid, coursename, discount, sellmoney, createtime, dt, dn
+FROM (SELECT DISTINCT * FROM course_shopping_cart) WHERE {amount_sql('discount')} IS NOT NULL QUALIFY position <= 10
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shop_checks import assert_same_rows, bag, data_dir
 from skewkit.operators.compare import row_differences
 from skewkit.plans import pricing, refresh
-from skewkit.plans.orders import course_pairs_in_orders, courses_bought_together, payment_delay
+from skewkit.plans.orders import course_pairs_in_orders, courses_bought_together, match_orphan_payments, payment_delay, top_lines_per_course
 from skewkit.session import conf_scope
 from skewkit.sources.shop import Shop
 
@@ -58,6 +58,19 @@ def test_delay_percentiles_equal_sorted_delays(spark):
     assert [(r.n_orders, r.n_paid, r.median_seconds, r.p95_seconds) for r in row] == [(238, 237, in_order[118], in_order[225])]
 
 
+def test_stray_payments_match_up_to_the_limit_on_both_sides(spark):
+    # Made-up lines around a payment at 10:00:00, on the edges of the ten minutes and beyond.
+    lines = [("a", "5.00", "2019-07-21 09:50:00"), ("b", " 5 ", "2019-07-21 10:10:00"), ("b", "5.0", "2019-07-21 10:10:00"), ("c", "5.00", "2019-07-21 10:10:01"), ("d", "5.01", "2019-07-21 10:00:00"), ("e", "5.00", "soon")]
+    cart = spark.createDataFrame(lines, "orderid string, sellmoney string, createtime string")
+    pay = spark.createDataFrame([("x", "5.00", "2019-07-21 10:00:00"), ("x", "5.00", "2019-07-21 10:00:00"), ("y", None, "2019-07-21 10:00:00"), ("z", "5.00", None)], "orderid string, paymoney string, createtime string")
+    found = match_orphan_payments(cart, pay)
+    assert sorted((r.orderid, r.n_lines, r.match_orderid, r.gap_seconds) for r in found.collect()) == [("x", 3, "a", 600), ("x", 3, "a", 600), ("y", 0, None, None), ("z", 0, None, None)]
+
+
+def test_top_lines_are_limited_before_the_shuffle(spark):
+    assert plan_of(top_lines_per_course(Shop(spark, data_dir("sf0.001")).cart)).count("WindowGroupLimit") == 2
+
+
 def test_refresh_leaves_other_orders_alone_and_repeats_safely(spark):
     source = data_dir("sf0.001")
     names = {"target": "refresh_test", "pay_target": "refresh_test_pay", "quarantine_table": "refresh_test_rejects"}
