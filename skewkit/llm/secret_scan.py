@@ -10,8 +10,10 @@ joined by separators) are never reported for their entropy.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pandas as pd
@@ -68,16 +70,20 @@ def spans_in(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= ASSIGN_VALUE_CHARS]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    # How far the known forms that start up to each place reach: what ends before that lies within one.
+    known = sorted((start, end) for _, start, end in found)
+    starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
+    random = set()
     for strings, least in CLASSES:
         for m in strings.finditer(text):
             if allowed.fullmatch(m[0]):
                 continue
             for a, b in random_stretches(m[0], least):
-                span = ("entropy", m.start() + a, m.start() + b)
-                if span not in found and not any(s <= span[1] and span[2] <= e for _, s, e in known):
-                    found.append(span)
-    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+                start, end = m.start() + a, m.start() + b
+                before = bisect_right(starts, start)
+                if not before or reach[before - 1] < end:
+                    random.add(("entropy", start, end))
+    return sorted([*found, *random], key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def find_secrets(text: Column | str, allowed: str = ALLOWED) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -317,3 +318,13 @@ def test_hashes_depend_on_words_alone():
     assert len(set(hashing.hash_words("ab ba a b aa").tolist())) == 5
     assert len(hashing.hash_tokens("it's 5!!")) == 5
     assert len(hashing.hash_shingles(hashing.hash_words("a b"), 3)) == 1
+
+
+def test_a_text_full_of_digests_is_scanned_in_linear_time():
+    # made-up digests, each a secret by its form that holds random stretches
+    digests = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(100_000)]
+    begun = time.monotonic()
+    found = secret_scan.spans_in("\n".join(digests), re.compile(secret_scan.ALLOWED))
+    assert [s for s in found if s[0] == "hex"] == [("hex", i * 65, i * 65 + 64) for i in range(100_000)]
+    assert len(found) == len(digests)
+    assert time.monotonic() - begun < 90
