@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import functions as F
 
+from shop_checks import data_dir
 from skewkit.plans import detail
+from skewkit.sources.shop import Shop
+
+
+def _below(df, node: str) -> str:
+    """The part of the optimized plan under the first line that holds ``node``."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(lines) if node in line)
+    return "\n".join(itertools.takewhile(lambda line: depth(line) > depth(lines[at]), lines[at + 1 :]))
 
 
 def test_sized_files_are_cut_without_dealing_rows_out_anew(spark):
@@ -13,3 +25,9 @@ def test_sized_files_are_cut_without_dealing_rows_out_anew(spark):
     files = stored.groupBy("_metadata.file_path").agg(F.count("*").alias("n"), (F.max("id") - F.min("id") + 1).alias("width")).collect()
     assert len(files) > 3 and sum(f.n for f in files) == 200_000
     assert all(f.n == f.width for f in files)
+
+
+def test_course_columns_are_not_shuffled_by_order(spark):
+    shop = Shop(spark, data_dir("sf0.001"))
+    by_course = detail.detail_by_course(shop.course, shop.cart, shop.pay, strategy="skew_split")
+    assert "chaptername" not in _below(by_course, "Join LeftOuter, (orderid")
