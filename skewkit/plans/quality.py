@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewkit.functions.amounts import amount, amount_sql, amount_status
+from skewkit.operators.profile import SKETCH_LG_K, approx_distinct
 
 # Amount columns of the shop tables: (table, column).
 AMOUNT_COLUMNS = (
@@ -164,14 +165,14 @@ def latest_course_snapshot(course: DataFrame) -> DataFrame:
     return latest.select(*[F.col("r").getField(c).alias(c) for c in cols])
 
 
-def approx_distinct_orders_per_course(cart: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact lines and HyperLogLog++ estimate of distinct orders per course.
+def approx_distinct_orders_per_course(cart: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact lines and a sketched estimate of distinct orders per course.
 
     The sketch merges partially, so a hot course costs one sketch per task.
     """
     return cart.groupBy("courseid").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("orderid", rsd).alias("approx_orders"),
+        approx_distinct(F.col("orderid"), lg_k).alias("approx_orders"),
     )
 
 

@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from shop_checks import data_dir
-from skewkit.plans import detail
+from skewkit.plans import detail, quality
 from skewkit.sources.shop import Shop
 
 
@@ -31,3 +31,8 @@ def test_course_columns_are_not_shuffled_by_order(spark):
     shop = Shop(spark, data_dir("sf0.001"))
     by_course = detail.detail_by_course(shop.course, shop.cart, shop.pay, strategy="skew_split")
     assert "chaptername" not in _below(by_course, "Join LeftOuter, (orderid")
+
+
+def test_order_estimates_use_sketches_that_grow_with_their_orders(spark):
+    plan = quality.approx_distinct_orders_per_course(Shop(spark, data_dir("sf0.001")).cart)
+    assert "hll_sketch_agg" in plan._jdf.queryExecution().optimizedPlan().toString()
