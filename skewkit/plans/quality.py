@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skewkit.functions.amounts import amount, amount_sql, amount_status
+from skewkit.operators.layout import spread
 from skewkit.operators.profile import SKETCH_LG_K, approx_distinct
 
 # Amount columns of the shop tables: (table, column).
@@ -168,7 +169,8 @@ def latest_course_snapshot(course: DataFrame) -> DataFrame:
 def approx_distinct_orders_per_course(cart: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact lines and a sketched estimate of distinct orders per course.
 
-    The sketch merges partially, so a hot course costs one sketch per task.
+    The sketch merges partially, so a hot course costs one sketch per task.  It grows with the
+    orders it has seen, so the many courses with few orders take little memory.
     """
     return cart.groupBy("courseid").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -177,8 +179,12 @@ def approx_distinct_orders_per_course(cart: DataFrame, lg_k: int = SKETCH_LG_K)
 
 
 def dedup_cart_lines(cart: DataFrame) -> DataFrame:
-    """Cart lines with exact repeats removed (two NULLs equal)."""
-    return cart.distinct()
+    """Cart lines with exact repeats removed (two NULLs equal).
+
+    Equal lines are brought together before they are compared, in as many tasks as the lines
+    need: a task that reads a well compressed file would else hold all its lines in memory.
+    """
+    return spread(cart, *cart.columns).distinct()
 
 
 # ---------------------------------------------------------------------------------------

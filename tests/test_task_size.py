@@ -7,6 +7,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from shop_checks import data_dir
+from skewkit.operators import layout
 from skewkit.plans import detail, quality
 from skewkit.sources.shop import Shop
 
@@ -33,6 +34,12 @@ def test_course_columns_are_not_shuffled_by_order(spark):
     assert "chaptername" not in _below(by_course, "Join LeftOuter, (orderid")
 
 
+def test_lines_are_dealt_out_before_repeats_are_removed(spark):
+    cart = Shop(spark, data_dir("sf0.001")).cart
+    assert "Repartition" in _below(quality.dedup_cart_lines(cart.unionByName(cart)), "Aggregate")
+    assert layout.spread(cart, "orderid", rows_per_task=20).rdd.getNumPartitions() == -(-cart.count() // 20)
+
+
 def test_order_estimates_use_sketches_that_grow_with_their_orders(spark):
     plan = quality.approx_distinct_orders_per_course(Shop(spark, data_dir("sf0.001")).cart)
     assert "hll_sketch_agg" in plan._jdf.queryExecution().optimizedPlan().toString()
