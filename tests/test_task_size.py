@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from shop_checks import data_dir
 from skewkit.operators import layout
 from skewkit.plans import detail, quality
+from skewkit.session import conf_scope
 from skewkit.sources.shop import Shop
+from skewkit.streaming import ingest as streaming
 
 
 def _below(df, node: str) -> str:
@@ -43,3 +46,14 @@ def test_lines_are_dealt_out_before_repeats_are_removed(spark):
 def test_order_estimates_use_sketches_that_grow_with_their_orders(spark):
     plan = quality.approx_distinct_orders_per_course(Shop(spark, data_dir("sf0.001")).cart)
     assert "hll_sketch_agg" in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("module, write", [
+    (layout, lambda spark: layout.write_partitions(Shop(spark, data_dir("sf0.001")).cart, "open_files_rewritten")),
+    (streaming, lambda spark: streaming.stream_cart_ingest(spark, data_dir("sf0.001"), "open_files_streamed")),
+])
+def test_partitions_are_written_without_sorting_the_rows(spark, monkeypatch, module, write):
+    used = {}
+    monkeypatch.setattr(module, "conf_scope", lambda session, settings: used.update(settings) or conf_scope(session, settings))
+    assert write(spark).count() == Shop(spark, data_dir("sf0.001")).cart.count()
+    assert int(used["spark.sql.maxConcurrentOutputFileWriters"]) > 0
