@@ -37,6 +37,12 @@ def test_course_columns_are_not_shuffled_by_order(spark):
     assert "chaptername" not in _below(by_course, "Join LeftOuter, (orderid")
 
 
+def test_courses_come_last_in_the_detail_by_cart(spark):
+    shop = Shop(spark, data_dir("sf0.001"))
+    by_cart = detail.detail_by_cart(shop.course, shop.cart, shop.pay)
+    assert "chaptername" not in _below(by_cart, "Join LeftOuter, (((orderid")
+
+
 def test_lines_are_dealt_out_before_repeats_are_removed(spark):
     cart = Shop(spark, data_dir("sf0.001")).cart
     assert "Repartition" in _below(quality.dedup_cart_lines(cart.unionByName(cart)), "Aggregate")
