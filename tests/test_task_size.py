@@ -7,7 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from shop_checks import data_dir
+from shop_checks import bag, data_dir
 from skewkit.operators import layout
 from skewkit.plans import detail, quality
 from skewkit.session import conf_scope
@@ -43,6 +43,22 @@ def test_courses_come_last_in_the_detail_by_cart(spark):
     assert "chaptername" not in _below(by_cart, "Join LeftOuter, (((orderid")
 
 
+def test_large_buckets_are_joined_in_more_tasks(spark):
+    cart = spark.range(1000).select(F.concat(F.lit("o"), F.col("id") % 300).alias("orderid"), "id")
+    pay = spark.range(300).select(F.concat(F.lit("o"), "id").alias("orderid"), F.col("id").alias("paid"))
+    assert detail.fit_buckets(cart, pay, 5, rows_per_task=200) == (cart, pay)
+    a, b = detail.fit_buckets(cart, pay, 5, rows_per_task=50)
+    assert a.rdd.getNumPartitions() == b.rdd.getNumPartitions() == 20
+    assert bag(a.join(b, ["orderid"], "left").collect()) == bag(cart.join(pay, ["orderid"], "left").collect())
+
+
+def test_bucketed_detail_spreads_courses_too_large_to_ship(spark):
+    shop = Shop(spark, data_dir("sf0.001"))
+    shipped = detail.detail_bucketed(shop.course, shop.cart, shop.pay)
+    salted = detail.detail_bucketed(shop.course, shop.cart, shop.pay, limit_bytes=1)
+    assert bag(salted.collect()) == bag(shipped.collect())
+
+
 def test_lines_are_dealt_out_before_repeats_are_removed(spark):
     cart = Shop(spark, data_dir("sf0.001")).cart
     assert "Repartition" in _below(quality.dedup_cart_lines(cart.unionByName(cart)), "Aggregate")
