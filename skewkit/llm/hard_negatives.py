@@ -1,10 +1,10 @@
 """Mine hard negatives: vectors of another label that score just below an anchor's positives.
 
-Each vector is rotated and written as a few one-bit codes: the signs of the vector, then those of
-what the codes before leave over.  With every code is stored how well it aligns with what it
-stands for, and with the last how much is left.  For an anchor in bit planes, counts of common bits
-then give an estimate of its score with a row, and the Cauchy-Schwarz inequality gives an interval
-that surely holds the score.  Only rows whose interval may matter are scored exactly.
+Each vector is written as a few one-bit codes: the signs of the rotated vector, then those of what
+the codes before leave over, rotated once more.  With every code is stored how well it aligns with what it
+stands for, and with the last how much is left.  The product of an anchor with what a row's codes
+stand for is an estimate of their score, and the Cauchy-Schwarz inequality gives an interval that
+surely holds the score.  Only rows whose interval may matter are scored exactly.
 
 Anchors meet all rows in cells of bounded size, a block of anchors and a block of rows each.
 """
@@ -24,7 +24,7 @@ from skewkit.llm.shared import checkpoint
 
 #: A component x is scored as floor(SCALE * x).
 SCALE = 256
-CODES, PLANES = 5, 8
+CODES = 10
 #: Most rows and anchors of a cell, and anchors compared with all rows of a cell at once.
 CELL, ANCHORS_AT_ONCE = 8_192, 32
 ENCODED = "vec_id long, label int, embedding array<float>, anchor boolean, code binary, fit binary"
@@ -52,9 +52,10 @@ def pack(bits: np.ndarray) -> np.ndarray:
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of each row, and its alignment with each code followed by the length of what is left."""
-    left, root = vectors @ rotation(vectors.shape[1]), np.sqrt(vectors.shape[1])
+    left, root = vectors, np.sqrt(vectors.shape[1])
     codes, fits = [], []
     for _ in range(CODES):
+        left = left @ rotation(left.shape[1])
         signs = left > 0
         fit = np.abs(left).sum(axis=1) / root
         left = left - np.where(signs, 1, -1) * (fit / root)[:, None]
@@ -69,31 +70,20 @@ class Rows:
     def __init__(self, table: pa.Table, width: int):
         self.ids, self.labels = (table[c].to_numpy() for c in ("vec_id", "label"))
         self.vectors = matrix(table["embedding"], width)
-        self.codes = np.frombuffer(b"".join(table["code"].to_pylist()), dtype=np.uint64).reshape(len(table), CODES, -1)
-        self.fits = np.frombuffer(b"".join(table["fit"].to_pylist())).reshape(len(table), CODES + 1)
+        fits = np.frombuffer(b"".join(table["fit"].to_pylist())).reshape(len(table), CODES + 1)
+        codes = np.frombuffer(b"".join(table["code"].to_pylist()), dtype=np.uint8).reshape(len(table), CODES, -1)
+        #: What the codes stand for, and how far the vector is from it at most.
+        self.coded = np.zeros((len(table), width))
+        for k in reversed(range(CODES)):
+            signs = np.unpackbits(codes[:, k], axis=1, count=width)
+            self.coded += np.where(signs, 1, -1) * (fits[:, k] / np.sqrt(width))[:, None]
+            self.coded = self.coded @ rotation(width).T
+        self.off = fits[:, -1] + 1e-9 * fits[:, 0]
 
     def intervals(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score that each row can have with each anchor."""
-        width = anchors.shape[1]
-        turned, root = anchors @ rotation(width), np.sqrt(width)
-        low = turned.min(axis=1, keepdims=True)
-        step = np.maximum((turned.max(axis=1, keepdims=True) - low) / (2**PLANES - 1), 1e-9)
-        levels = np.rint((turned - low) / step).astype(np.int64)
-        rounded = low + step * levels
-        planes = pack((levels[:, None, :] >> np.arange(PLANES)[:, None] & 1).astype(bool))
-        estimate = np.zeros((len(anchors), len(self.ids)))
-        for k in range(CODES):
-            common, ones = np.zeros(estimate.shape, dtype=np.int64), np.zeros(len(self.ids), dtype=np.int64)
-            for word in range(self.codes.shape[2]):
-                code = self.codes[:, k, word]
-                ones += np.bitwise_count(code)
-                for j in range(PLANES):
-                    common += np.bitwise_count(code & planes[:, j, word, None]).astype(np.int64) << j
-            # the anchor's components where the code has a one, less those where it has none
-            estimate += (2 * (low * ones + step * common) - rounded.sum(axis=1, keepdims=True)) * (self.fits[:, k] / root)
-        rounding = np.abs(turned - rounded).sum(axis=1, keepdims=True) / root
-        lengths = np.linalg.norm(anchors, axis=1, keepdims=True)
-        slack = rounding * self.fits[:, :-1].sum(axis=1) + lengths * (self.fits[:, -1] + 1e-9 * self.fits[:, 0]) + 1e-3
+        estimate = anchors @ self.coded.T
+        slack = np.linalg.norm(anchors, axis=1, keepdims=True) * self.off + 1e-3
         return estimate - slack, estimate + slack
 
     def best(self, anchors: np.ndarray, may: np.ndarray, sure: np.ndarray, low: np.ndarray, high: np.ndarray, most: int, fits: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,8 +93,9 @@ class Rows:
         least scores of the best of them is looked at.
         """
         floor = np.where(sure, low, -np.inf)
-        floor = np.partition(floor, -most, axis=1)[:, -most, None] if floor.shape[1] >= most else -np.inf
-        anchor, row = np.nonzero(may & (high >= floor))
+        for _ in range(most - 1):  # much faster than a partial sort where few rows count
+            floor[np.arange(len(floor)), floor.argmax(axis=1)] = -np.inf
+        anchor, row = np.nonzero(may & (high >= floor.max(axis=1, keepdims=True)))
         score = np.einsum("ij,ij->i", anchors[anchor], self.vectors[row]).astype(np.int64)
         kept = fits(anchor, score)
         anchor, row, score = anchor[kept], row[kept], score[kept]

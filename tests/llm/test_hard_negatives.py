@@ -70,3 +70,13 @@ def test_odd_rows_take_no_part(spark):
     assert mine_negatives(vectors.limit(0), anchor).count() == 0
     short = spark.createDataFrame([(0, 1, [1.0, 1.0]), (1, 1, [1.0]), (2, 2, [0.7]), (3, 2, []), (4, 2, [0.1])], COLUMNS)
     assert mine_negatives(short, F.col("vec_id") == 0).select("positive_id", "negative_id").collect() == [(1, 2)]
+
+
+def test_intervals_are_narrow_enough_to_drop_most_rows():
+    vectors = np.floor(256 * np.random.default_rng(5).standard_normal((400, 64)))
+    codes, fits = encode(vectors)
+    columns = {"vec_id": range(400), "label": [0] * 400, "embedding": pa.array(list(vectors / 256), pa.list_(pa.float32()))}
+    table = pa.table(columns | {"code": [c.tobytes() for c in codes], "fit": [f.tobytes() for f in fits]})
+    low, high = Rows(table, 64).intervals(vectors[:50])
+    lengths = np.linalg.norm(vectors, axis=1)
+    assert np.median((high - low) / (lengths[:50, None] * lengths)) < 0.05
