@@ -30,8 +30,8 @@ UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
 BPE = 2
 #: Where a node of the compiled map keeps its flags: whether an entry ends there, and its label.
 ENDS, LABEL = 1 << 8, 0x800000FF
-#: Texts encoded at once, and distinct words a worker keeps.
-ROWS_AT_ONCE, WORDS_KEPT = 500, 1_000_000
+#: Texts encoded at once, and distinct words a worker keeps, but for those that come again.
+ROWS_AT_ONCE, WORDS_KEPT = 500, 300_000
 
 
 class CharacterMap:
@@ -143,7 +143,7 @@ class Model:
     def learn(self, words: set[str]) -> None:
         """Keep the ids of ``words``, as bytes."""
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
+            self.known = {w: self.known[w] for w in words.intersection(self.known)}
         new = list(words.difference(self.known))
         self.known.update(zip(new, (array("i", ids).tobytes() for ids in self.pieces(new, num_threads=1)), strict=True))
 

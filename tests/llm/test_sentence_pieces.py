@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from skewkit.llm import sentence_pieces
 from skewkit.llm.sentence_pieces import Model, decode_pieces, digest_ids, encode_documents, piece_model
 
 ODD_TEXTS = ["", " ", "  ", "a", " a ", "<s> </s> <0x41> ▁ ▁▁a", "a" * 5_000, "\x00\r\n\t", "é ß 中 😀" * 9, " x", "a b" * 50_000]
@@ -38,6 +39,17 @@ def test_pieces_and_spans_equal_the_library(tmp_path, mapped, blanks):
         assert list(zip(starts[1:-1].tolist(), ends[1:-1].tolist(), strict=True)) == spans
 
 
+def test_model_keeps_the_words_that_come_again(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "WORDS_KEPT", 2)
+    model = Model(piece_model())
+    first = [ids.tolist() for ids, _, _ in model.encode(["one two three", "four"])]
+    encoded, pieces = [], model.pieces
+    model.pieces = lambda words, **more: (encoded.extend(words), pieces(words, **more))[1]
+    assert [ids.tolist() for ids, _, _ in model.encode(["one two three", "five"])][0] == first[0]
+    assert [w.strip("▁") for w in encoded] == ["five"]
+    assert {w.strip("▁") for w in model.known} == {"one", "two", "three", "five"}
+
+
 def test_other_kinds_of_models_are_refused(tmp_path):
     with open(piece_model(), "rb") as file:
         model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
