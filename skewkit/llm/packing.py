@@ -35,16 +35,19 @@ WORD_END = "</w>"
 CLOSED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 ROWS_AT_ONCE = 20_000
+TEXTS_AT_ONCE = 1_000
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian bytes, each distinct word encoded once.
 
+    More than ``keep`` words are not kept from one call to the next, but for those that come again.
+
     Right for tokenizers that drop white space and never join characters across it.  Where a
     vocabulary marks its word ends, words of letters are encoded many at a time.
     """
 
-    def __init__(self, path: str, keep: int = 2_000_000):
+    def __init__(self, path: str, keep: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -56,8 +59,11 @@ class WordTokenizer:
         self.keep = keep
         self.words = re.compile(WORD).findall
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(coded.ids, dtype="<u4") for coded in self.batch(texts, add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; few at a time, as the library's own results are large."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            for coded in self.batch(texts[at : at + TEXTS_AT_ONCE], add_special_tokens=False):
+                yield np.array(coded.ids, dtype="<u4")
 
     def learn(self, words: set[str]) -> None:
         """Encode ``words``; a word with closing punctuation is made of its two parts."""
@@ -76,9 +82,10 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [self.words(t or "") for t in texts]
+        words = set().union(*split)
         if len(self.known) > self.keep:
-            self.known.clear()
-        self.learn(set().union(*split).difference(self.known))
+            self.known = {w: self.known[w] for w in words.intersection(self.known)}
+        self.learn(words.difference(self.known))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 

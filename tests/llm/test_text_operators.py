@@ -218,6 +218,16 @@ def test_rules_count_repeats_and_drop_host_lines(spark):
     assert found[35].base_failed and found[35].n_repeat_words == found[35].n_words == 40
 
 
+def test_tokenizer_keeps_the_words_that_come_again():
+    tokenizer = packing.WordTokenizer(packing.word_vocabulary(), keep=3)
+    first = list(tokenizer(["one two three four", "five"]))
+    learned, learn = [], tokenizer.learn
+    tokenizer.learn = lambda words: (learned.append(words), learn(words))
+    assert list(tokenizer(["one two three four", "six"]))[0] == first[0]
+    assert learned == [{"six"}]
+    assert set(tokenizer.known) == {"one", "two", "three", "four", "six"}
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
