@@ -253,6 +253,16 @@ def test_packing_keeps_every_token_once(spark):
         assert end <= 64 and end & (end - 1) == 0
 
 
+def test_crowded_groups_are_joined_by_one_pair(spark):
+    shared = " ".join(f"word{i}" for i in range(200))
+    docs = documents(spark, [f"{shared} end{i}" for i in range(20)])
+    members = docs.select(F.col("doc_id").alias("id"), near_dup.describe("text", 3).alias("about")).select("id", (F.col("id") % 3).alias("group"), "about.signature")
+    crowds = spark.createDataFrame([(0,), (1,)], "group long")
+    joined = near_dup.link_crowds(members, crowds, docs, size=3, percent=85)
+    assert [tuple(r) for r in joined.collect()] == [(0, 1)]
+    assert near_dup.link_crowds(members, crowds.limit(1), docs, size=3, percent=85) is None
+
+
 @pytest.mark.parametrize(("bases", "copies", "edits"), [(25, 12, 3), (2, 400, 7)])
 def test_near_duplicates_match_brute_force(spark, bases, copies, edits):
     """Many small groups, and crowds whose members differ by about as much as a link allows."""
