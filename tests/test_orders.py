@@ -96,3 +96,12 @@ def test_differences_count_repeats_and_match_columns_by_name(spark):
     assert row_differences(a, a.select("v", "k")).count() == 0
     with pytest.raises(ValueError, match="different columns"):
         row_differences(a, b.drop("v"))
+
+
+def test_rows_read_in_place_are_not_shuffled_again(spark):
+    rows = spark.range(10).withColumn(refresh.ORDER_GROUP, F.lit(1))
+    kept, fresh = rows.where("id < 5"), rows.where("id >= 5")
+    for in_place, first in ((True, "Union"), (False, "RebalancePartitions")):
+        found = refresh.with_fresh_rows(kept, fresh, in_place)
+        assert found._jdf.queryExecution().optimizedPlan().toString().startswith(first)
+        assert sorted(r.id for r in found.collect()) == list(range(10))
