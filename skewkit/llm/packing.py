@@ -34,20 +34,27 @@ WORD_END = "</w>"
 #: Letters and then ASCII punctuation other than an apostrophe, which could begin a contraction.
 CLOSED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+find_words = re.compile(WORD).findall
 ROWS_AT_ONCE = 20_000
 TEXTS_AT_ONCE = 1_000
 
 
+def split_words(text: str) -> list[str]:
+    """The words of ``text``; four control characters belong to words, though ``str.split`` parts at them."""
+    return find_words(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+
 class WordTokenizer:
     """Token ids of texts as little-endian bytes, each distinct word encoded once.
 
-    More than ``keep`` words are not kept from one call to the next, but for those that come again.
+    Up to about ``keep`` words are kept from one call to the next, in two generations: when the newer
+    is full, the older goes, but for the words that have come again since.
 
     Right for tokenizers that drop white space and never join characters across it.  Where a
     vocabulary marks its word ends, words of letters are encoded many at a time.
     """
 
-    def __init__(self, path: str, keep: int = 300_000):
+    def __init__(self, path: str, keep: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -56,8 +63,8 @@ class WordTokenizer:
         self.ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.keep = keep
-        self.words = re.compile(WORD).findall
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; few at a time, as the library's own results are large."""
@@ -67,25 +74,27 @@ class WordTokenizer:
 
     def learn(self, words: set[str]) -> None:
         """Encode ``words``; a word with closing punctuation is made of its two parts."""
-        parts = {w: m.groups() for w in words if (m := CLOSED.fullmatch(w)) and m[1].isalpha()}
+        parts = {w: m.groups() for w in words if not w.isalpha() and (m := CLOSED.fullmatch(w)) and m[1].isalpha()}
         single = words.difference(parts).union(*parts.values()).difference(self.known)
         letters = [w for w in single if w.isalpha()]
         groups = [letters[i : i + 500] for i in range(0, len(letters), 500)]
         for group, ids in zip(groups, self.encode([" ".join(g) for g in groups]), strict=True):
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(group) and ends[-1] == len(ids):
-                self.known.update(zip(group, (x.tobytes() for x in np.split(ids, ends[:-1])), strict=True))
+                cuts, coded = [0, *(ends * TOKEN_BYTES).tolist()], ids.tobytes()
+                self.known.update(zip(group, map(coded.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
         rest = [w for w in single if w not in self.known]
         self.known.update(zip(rest, (ids.tobytes() for ids in self.encode(rest)), strict=True))
         for word, (letters, closing) in parts.items():
             self.known[word] = self.known[letters] + self.known[closing]
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [self.words(t or "") for t in texts]
-        words = set().union(*split)
-        if len(self.known) > self.keep:
-            self.known = {w: self.known[w] for w in words.intersection(self.known)}
-        self.learn(words.difference(self.known))
+        split = [split_words(t or "") for t in texts]
+        if len(self.known) > self.keep // 2:
+            self.known, self.older = {}, self.known
+        missing = set().union(*split).difference(self.known)
+        self.known.update((w, self.older[w]) for w in missing.intersection(self.older))
+        self.learn(missing.difference(self.known))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 

@@ -228,6 +228,24 @@ def test_tokenizer_keeps_the_words_that_come_again():
     assert set(tokenizer.known) == {"one", "two", "three", "four", "six"}
 
 
+def test_tokenizer_keeps_words_over_several_calls():
+    tokenizer = packing.WordTokenizer(packing.word_vocabulary(), keep=8)
+    learned, learn = [], tokenizer.learn
+    tokenizer.learn = lambda words: (learned.extend(words), learn(words))
+    for i in range(6):
+        list(tokenizer([f"often new{i} more{i}" if i % 2 else f"seldom new{i} more{i}"]))
+    assert learned.count("often") == learned.count("seldom") == 1
+    assert len(tokenizer.known) + len(tokenizer.older) <= 12
+
+
+def test_words_part_only_at_ascii_white_space_and_where_tokens_do():
+    from tokenizers import Tokenizer
+
+    text = "a\x1c! b\x1f\x1e? c\xa0d\u2003e\x85f\x0bg\n"
+    ids = np.array(Tokenizer.from_file(packing.word_vocabulary()).encode(text, add_special_tokens=False).ids, dtype="<u4")
+    assert list(packing.WordTokenizer(packing.word_vocabulary())([text, text.replace("\x1c", "")]))[0] == ids.tobytes()
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
