@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,9 +137,9 @@ def log_weight(text: Column | str, models: Models) -> Column:
     """The log ratio of a text's probability as good text to that as raw text; 0 for no text."""
     shared = SparkSession.active().sparkContext.broadcast(models)
 
-    @F.pandas_udf("double")
-    def weigh(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.weight(t) for t in texts], dtype=float)
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array((shared.value.weight(t.as_py()) for t in texts), pa.float64())
 
     return weigh(text)
 

@@ -54,7 +54,7 @@ class WordTokenizer:
     vocabulary marks its word ends, words of letters are encoded many at a time.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -17,6 +17,7 @@ from itertools import accumulate
 from math import log2
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,22 +103,25 @@ def find_secrets(text: Column | str, allowed: str = ALLOWED) -> Column:
 
 
 def mask_secrets(text: Column | str, allowed: str = ALLOWED) -> Column:
-    """``text`` with every secret replaced by ``[secret]``; null stays null."""
+    """``text`` with every secret replaced by ``[secret]``; null stays null.
+
+    Only texts with secrets come back from Python.
+    """
     skip = re.compile(allowed)
 
-    def masked(text: str | None) -> str | None:
+    def changed(text: str | None) -> str | None:
         parts, at = [], 0
         for _, start, end in spans_in(text or "", skip):
             if start >= at:
                 parts += [text[at:start], MASK]
             at = max(at, end)
-        return "".join([*parts, text[at:]]) if parts else text
+        return "".join([*parts, text[at:]]) if parts else None
 
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        return texts.map(masked)
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array((changed(t.as_py()) for t in texts), pa.string())
 
-    return mask(text)
+    return F.coalesce(mask(text), text)
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

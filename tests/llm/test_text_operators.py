@@ -337,6 +337,14 @@ def test_secrets_are_found_and_masked(spark):
     assert masked.n_chars == len(masked.text)
 
 
+def test_only_texts_with_secrets_come_back_from_python(spark):
+    # a key made up for this test
+    texts = ["plain words", None, "", "key AKIA" + "Q7ZX" * 4]
+    masked = secret_scan.without_secrets(documents(spark, texts))
+    assert "coalesce(" in masked._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == ["plain words", None, "", "key [secret]"]
+
+
 def test_window_entropy_matches_a_recount():
     string = "abcdefghijklmnop" * 2 + "z" * 30 + "Q1w2E3r4T5y6U7i8O9p0ASDFGHJK"
     size = secret_scan.WINDOW
