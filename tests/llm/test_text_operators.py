@@ -281,6 +281,16 @@ def test_crowded_groups_are_joined_by_one_pair(spark):
     assert near_dup.link_crowds(members, crowds.limit(1), docs, size=3, percent=85) is None
 
 
+def test_large_groups_give_few_links(spark):
+    """A group is joined by about one link per document and tree, however many of its pairs are alike."""
+    n, shared = 300, " ".join(f"word{i}" for i in range(200))
+    docs = documents(spark, [f"{shared} end{i}" for i in range(n)])
+    members = near_dup.shingle_sets(docs, docs.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("group")), size=3)
+    found = near_dup.forest_links(members, forest=1, trees=4, least_depth=2, percent=85).where("linked").select("a", "b")
+    assert n - 1 <= found.count() <= 4 * (n - 1)
+    assert {r.component for r in connected_components(found).collect()} == {0}
+
+
 @pytest.mark.parametrize(("bases", "copies", "edits"), [(25, 12, 3), (2, 400, 7)])
 def test_near_duplicates_match_brute_force(spark, bases, copies, edits):
     """Many small groups, and crowds whose members differ by about as much as a link allows."""
