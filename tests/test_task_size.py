@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from shop_checks import bag, data_dir
 from skewkit.operators import layout
 from skewkit.plans import detail, quality
 from skewkit.session import conf_scope
+from skewkit.sources.schemas import COURSE_SCHEMA
 from skewkit.sources.shop import Shop
 from skewkit.streaming import ingest as streaming
 
@@ -37,6 +39,20 @@ def test_course_columns_are_not_shuffled_by_order(spark):
     assert "chaptername" not in _below(by_course, "Join LeftOuter, (orderid")
 
 
+@pytest.mark.parametrize("job", [detail.detail_by_course_skew_split_job, detail.detail_by_course_sized_files_job])
+def test_course_detail_is_joined_in_more_tasks_as_the_cart_grows(spark, monkeypatch, job):
+    course = spark.createDataFrame([(i,) for i in range(3)], "courseid long")
+    course = course.select("*", *(F.lit(None).cast(c.dataType).alias(c.name) for c in COURSE_SCHEMA if c.name != "courseid"))
+    cart = spark.range(1000).select((F.col("id") % 3).alias("courseid"), F.concat(F.lit("o"), "id").alias("orderid"), *(F.lit("1").alias(c) for c in ("discount", "sellmoney", "createtime")))
+    pay = cart.select("orderid", "discount", F.lit("2").alias("paymoney"), "createtime")
+    parts, used, store = int(spark.conf.get("spark.sql.shuffle.partitions")), [], detail.replace_table
+    monkeypatch.setattr(detail, "Shop", lambda *_: SimpleNamespace(course=course, cart=cart, pay=pay))
+    monkeypatch.setattr(detail, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(detail, "replace_table", lambda df, name: used.append(int(spark.conf.get("spark.sql.shuffle.partitions"))) or store(df, name))
+    assert job(spark, "", target="detail_in_more_tasks").where("paymoney = 2").count() == 1000
+    assert used[0] == 500 > parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_courses_come_last_in_the_detail_by_cart(spark):
     shop = Shop(spark, data_dir("sf0.001"))
     by_cart = detail.detail_by_cart(shop.course, shop.cart, shop.pay)
